@@ -65,3 +65,20 @@ def recommendation_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_requests")
+
+
+def stream_source(path: str) -> tuple[str, dict[str, str]]:
+    """Folder and reader options for streaming the table stored at ``path``.
+
+    A file stream reads folders.  A table stored as a folder is streamed as
+    is; a table stored as one file is streamed from its folder, filtered to
+    that file name.
+    """
+    import os
+
+    from reelrank.session import is_local, local_path
+
+    if is_local(path) and os.path.isfile(local_path(path)):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return folder, {"pathGlobFilter": name}
+    return path, {}
