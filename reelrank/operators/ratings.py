@@ -13,10 +13,10 @@ re-sent under a new ``seq`` is a new event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import FIELD_SEPARATOR, INT_TOKEN_PATTERN, int_token
+from reelrank.functions.text import FIELD_SEPARATOR, int_token
 
 # Reasons given for a line that cannot be parsed.
 ERROR_EMPTY = "empty line"
@@ -30,31 +30,65 @@ ERROR_RATING = "rating is not a 32-bit integer"
 IMPLICIT_CENTER = 2.5
 
 
+def _with_fields(log: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``log`` plus ``_fields``: the line split once, at most four pieces.
+
+    The split sits in its own projection so that the three field checks read
+    one array; the optimizer keeps an expensive expression that is used
+    several times in its own projection instead of repeating it.  Capping the
+    split at four pieces keeps a very long tail after the rating in one piece.
+    """
+    return log.select(*columns, F.split(F.col("value"), FIELD_SEPARATOR, 4).alias("_fields"))
+
+
+def _typed_fields() -> tuple[Column, Column, Column, Column]:
+    fields = F.col("_fields")
+    user_id, movie_id, rating = (int_token(F.get(fields, i)) for i in range(3))
+    valid = user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull()
+    return user_id, movie_id, rating, valid
+
+
 def parse_rating_lines(log: DataFrame) -> DataFrame:
     """Parse every row of ``log`` (seq, value, ...) and flag the bad ones.
 
     Adds ``user_id``, ``movie_id``, ``rating`` (ints, null when invalid),
-    ``valid`` and ``error``.  Purely row-wise: no shuffle.  The split is capped
-    at four pieces, so a very long tail after the rating is never split up.
+    ``valid`` and ``error``.  Purely row-wise: no shuffle.
     """
-    fields = F.split(F.col("value"), FIELD_SEPARATOR, 4)
-    user_tok, movie_tok, rating_tok = (F.get(fields, i) for i in range(3))
-    user_id, movie_id, rating = (int_token(t) for t in (user_tok, movie_tok, rating_tok))
-    valid = user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull()
+    user_id, movie_id, rating, valid = _typed_fields()
+    value = F.col("value")
+    # Reasons are only worked out for invalid lines (CASE evaluates lazily).
     error = (F.when(valid, F.lit(None).cast("string"))
-             .when(F.col("value") == "", ERROR_EMPTY)
-             .when(F.size(fields) < 3, ERROR_FIELDS)
+             .when(value == "", ERROR_EMPTY)
+             .when(F.size("_fields") < 3, ERROR_FIELDS)
              .when(user_id.isNull(), ERROR_USER)
              .when(movie_id.isNull(), ERROR_MOVIE)
              .otherwise(ERROR_RATING))
-    parsed = log.select(
-        "*",
+    return _with_fields(log, log.columns).select(
+        *log.columns,
         F.when(valid, user_id).alias("user_id"),
         F.when(valid, movie_id).alias("movie_id"),
         F.when(valid, rating).alias("rating"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
-    )
-    return parsed.withColumn("error", F.when(~F.col("valid"), F.coalesce(error, F.lit(ERROR_FIELDS))))
+        error.alias("error"))
+
+
+def _keep_valid(log: DataFrame, on_invalid: Column | None = None) -> DataFrame:
+    """(seq, user_id, movie_id, rating) of the valid lines, each line parsed once.
+
+    A filter on ``valid`` would be pushed below the parse and repeat it for
+    every kept row; exploding a one-element array (empty for invalid lines)
+    drops the invalid rows without that.  With ``on_invalid`` an invalid line
+    evaluates that expression instead (used to fail the job).
+    """
+    user_id, movie_id, rating, valid = _typed_fields()
+    event = F.array(F.struct(user_id.alias("user_id"), movie_id.alias("movie_id"),
+                             rating.alias("rating")))
+    kept = F.when(valid, event)
+    if on_invalid is not None:
+        kept = kept.otherwise(on_invalid)
+    return (_with_fields(log, ["seq", "value"])
+            .select("seq", F.explode(kept).alias("_event"))
+            .select("seq", "_event.user_id", "_event.movie_id", "_event.rating"))
 
 
 def flagged_ratings(log: DataFrame) -> DataFrame:
@@ -73,8 +107,7 @@ def rating_events(log: DataFrame) -> DataFrame:
 
     Columns seq, user_id, movie_id, rating.
     """
-    parsed = parse_rating_lines(log).where("valid")
-    return parsed.select("seq", "user_id", "movie_id", "rating").dropDuplicates(["seq"])
+    return _keep_valid(log).dropDuplicates(["seq"])
 
 
 def valid_rating_rows(log: DataFrame) -> DataFrame:
@@ -83,8 +116,7 @@ def valid_rating_rows(log: DataFrame) -> DataFrame:
     Aggregations that are insensitive to exact copies (latest per pair,
     distinct sets, presence tests) use this to skip the shuffle on seq.
     """
-    return (parse_rating_lines(log).where("valid")
-            .select("seq", "user_id", "movie_id", "rating"))
+    return _keep_valid(log)
 
 
 def strict_ratings(log: DataFrame) -> DataFrame:
@@ -94,19 +126,21 @@ def strict_ratings(log: DataFrame) -> DataFrame:
     check is part of the plan, so a job that writes this result fails before
     its output commits and leaves nothing behind.
     """
-    parsed = parse_rating_lines(log)
-    # A filter, not a projection, so that column pruning can never drop it.
     failure = F.raise_error(F.format_string(
-        "malformed rating line at seq %d: %s", F.col("seq"), F.col("error")))
-    checked = (parsed.where(F.when(F.col("valid"), F.lit(True)).otherwise(failure.cast("boolean")))
-                     .select("seq", "user_id", "movie_id", "rating"))
-    return checked.dropDuplicates(["seq"])
+        "malformed rating line at seq %d: %s", F.col("seq"), F.col("value")))
+    return _keep_valid(log, on_invalid=failure).dropDuplicates(["seq"])
 
 
 def quarantined_lines(log: DataFrame) -> DataFrame:
-    """Rows of ``log`` that are not valid, one per distinct seq, columns unchanged."""
+    """Rows of ``log`` that are not valid, one per distinct seq, columns unchanged.
+
+    As in ``_keep_valid``, a generator rather than a filter picks the rows, so
+    each line is split once; only the few invalid rows reach the shuffle.
+    """
     columns = log.columns
-    bad = parse_rating_lines(log).where(~F.col("valid")).select(*columns)
+    parsed = parse_rating_lines(log)
+    picked = F.when(~F.col("valid"), F.array(F.struct(*columns)))
+    bad = parsed.select(F.explode(picked).alias("_bad")).select("_bad.*")
     return bad.dropDuplicates(["seq"])
 
 

@@ -106,3 +106,14 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
+
+    Used for inputs a job reads several times (parsed events): later stages
+    read the stored copy instead of re-running the parse, and a lost executor
+    costs a re-read rather than a recomputation from the raw log.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
