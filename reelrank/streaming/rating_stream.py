@@ -73,7 +73,7 @@ def ingest_rating_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     log_dir = join_path(out_dir, "rating_log")
     query = start_ingest(spark, table_path(tables_dir, "rating_log"), log_dir,
                          join_path(out_dir, "_checkpoint"))
-    query.awaitTermination()
+    B.run_until_done(query)
     return read_log(spark, log_dir)
 
 
@@ -125,7 +125,7 @@ def parse_ratings_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or new_run_dir(spark, "parse_ratings_stream")
     query = start_parse(spark, table_path(tables_dir, "rating_log"), out_dir,
                         join_path(out_dir, "_checkpoint"))
-    query.awaitTermination()
+    B.run_until_done(query)
     return read_parsed(spark, out_dir)
 
 
@@ -176,5 +176,5 @@ def ratings_streaming_upsert(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or new_run_dir(spark, "ratings_streaming_upsert")
     query = start_upsert(spark, table_path(tables_dir, "rating_log"), out_dir,
                          join_path(out_dir, "_checkpoint"))
-    query.awaitTermination()
+    B.run_until_done(query)
     return read_ratings(spark, out_dir)
