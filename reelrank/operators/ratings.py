@@ -223,3 +223,29 @@ def dataset_counts(events: DataFrame, movies: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_rated_movies"),
         F.count_if("is_catalog").alias("n_movies"))
+
+
+def producer_quality(log: DataFrame) -> DataFrame:
+    """Per producer: how much it sent and how much of it was usable.
+
+    n_rows counts rows as landed (copies included), n_positions distinct seq,
+    n_valid and n_malformed split those positions by parse result, n_replayed
+    counts positions delivered more than once, and first_seen / last_seen
+    bound its arrival times.  The first aggregation is keyed by (producer,
+    seq), which spreads even a dominant producer over all reducers; the
+    second, keyed by producer alone, receives one small row per position.
+    """
+    parsed = parse_rating_lines(log).select("producer", "seq", "valid", "ingest_time")
+    per_position = parsed.groupBy("producer", "seq").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max(F.col("valid").cast("int")).alias("valid"),
+        F.min("ingest_time").alias("first_seen"),
+        F.max("ingest_time").alias("last_seen"))
+    return per_position.groupBy("producer").agg(
+        F.sum("copies").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_positions"),
+        F.sum("valid").alias("n_valid"),
+        F.count_if(F.col("valid") == 0).alias("n_malformed"),
+        F.count_if(F.col("copies") > 1).alias("n_replayed"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"))
