@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import FIELD_SEPARATOR, int_token
+from reelrank.session import cut_lineage
 
 # Reasons given for a line that cannot be parsed.
 ERROR_EMPTY = "empty line"
@@ -144,15 +145,13 @@ def quarantined_lines(log: DataFrame) -> DataFrame:
     return bad.dropDuplicates(["seq"])
 
 
-def log_replays(log: DataFrame) -> DataFrame:
-    """Stream positions delivered more than once.
+# Repeated stream positions shipped to every task to pick their rows out of
+# the log; past this many the whole log is aggregated by position instead.
+MAX_BROADCAST_REPLAYS = 5_000_000
 
-    One row per seq with more than one row: n_rows, identical (all copies
-    agree in value, ingest_time and producer) and value when identical.  The
-    min/max pairs make the comparison exact and keep the aggregate partial,
-    so each map task sends one small buffer per seq.
-    """
-    agg = log.groupBy("seq").agg(
+
+def _replay_summary(rows: DataFrame) -> DataFrame:
+    agg = rows.groupBy("seq").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("value").alias("v_min"), F.max("value").alias("v_max"),
         F.min("ingest_time").alias("t_min"), F.max("ingest_time").alias("t_max"),
@@ -160,7 +159,7 @@ def log_replays(log: DataFrame) -> DataFrame:
         F.count("value").alias("v_n"), F.count("ingest_time").alias("t_n"),
         F.count("producer").alias("p_n"))
 
-    def same(lo: str, hi: str, n: str) -> F.Column:
+    def same(lo: str, hi: str, n: str) -> Column:
         # All null, or no nulls and min equal to max.
         return ((F.col(n) == 0)
                 | ((F.col(n) == F.col("n_rows")) & (F.col(lo) == F.col(hi))))
@@ -171,6 +170,28 @@ def log_replays(log: DataFrame) -> DataFrame:
                        F.when(identical, F.col("v_min")).alias("value")))
 
 
+def log_replays(log: DataFrame, max_broadcast: int = MAX_BROADCAST_REPLAYS) -> DataFrame:
+    """Stream positions delivered more than once.
+
+    One row per seq with more than one row: n_rows, identical (all copies
+    agree in value, ingest_time and producer) and value when identical.
+
+    Positions are counted first on the 8-byte key alone.  When the repeated
+    ones are few enough to ship to every task, only their rows are picked
+    out of the log and compared; otherwise every row is compared by a full
+    aggregation on seq.  Either way the min/max pairs make the comparison
+    exact.
+    """
+    repeated = (log.groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") > 1).select("seq"))
+    repeated = cut_lineage(repeated)
+    if repeated.count() <= max_broadcast:
+        rows = log.join(F.broadcast(repeated), "seq", "left_semi")
+    else:
+        rows = log
+    return _replay_summary(rows)
+
+
 def explicit_training_rows(events: DataFrame) -> DataFrame:
     """One training row per event, the rating as a double regression target."""
     return events.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating"))

@@ -64,11 +64,14 @@ def test_repeated_seq_counts_once(spark):
     assert replays[9]["n_rows"] == 2
 
 
-def test_replays_that_disagree_are_flagged(spark):
-    rows = [(1, "1::2::5", at(1), "a"), (1, "1::2::4", at(1), "a"), (2, "1::2::5", at(2), "a")]
+@pytest.mark.parametrize("max_broadcast", [R.MAX_BROADCAST_REPLAYS, 0])
+def test_replays_that_disagree_are_flagged(spark, max_broadcast):
+    rows = [(1, "1::2::5", at(1), "a"), (1, "1::2::4", at(1), "a"), (2, "1::2::5", at(2), "a"),
+            (3, "x", at(3), "a"), (3, "x", at(3), "b"), (4, "y", at(4), "a"), (4, "y", at(4), "a")]
     log = spark.createDataFrame(rows, "seq bigint, value string, ingest_time timestamp, producer string")
-    (row,) = R.log_replays(log).collect()
-    assert row["seq"] == 1 and row["n_rows"] == 2 and row["identical"] is False and row["value"] is None
+    got = {r["seq"]: (r["n_rows"], r["identical"], r["value"])
+           for r in R.log_replays(log, max_broadcast=max_broadcast).collect()}
+    assert got == {1: (2, False, None), 3: (2, False, None), 4: (2, True, "y")}
 
 
 def test_strict_parse_fails_on_a_bad_line(spark):
