@@ -21,12 +21,6 @@ def event_pairs(events: DataFrame) -> DataFrame:
     return events.select("user_id", "movie_id").distinct()
 
 
-def warm_catalog_ids(events: DataFrame, movies: DataFrame) -> DataFrame:
-    """Catalogued movie ids that occur in at least one event."""
-    rated = events.select("movie_id").distinct()
-    return catalog_ids(movies).join(rated, "movie_id", "left_semi")
-
-
 def unrated_candidates(events: DataFrame, movies: DataFrame) -> DataFrame:
     """Every (user with events, catalogued movie) pair the user has no event for.
 

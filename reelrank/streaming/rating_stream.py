@@ -23,7 +23,6 @@ from reelrank.streaming import batches as B
 LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in RATING_LOG_COLUMNS.items())
 EVENT_SCHEMA = "seq bigint, user_id int, movie_id int, rating int"
 QUARANTINE_SCHEMA = f"{LOG_SCHEMA}, error string"
-FLAGGED_SCHEMA = "seq bigint, user_id int, movie_id int, rating int, valid boolean, error string"
 RATINGS_SCHEMA = "user_id int, movie_id int, rating int, seq bigint"
 
 
