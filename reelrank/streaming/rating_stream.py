@@ -130,50 +130,87 @@ def parse_ratings_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 # ---------------------------------------------------------------- upsert
 
+def _quarantine_query(spark: SparkSession, source: str, quarantine_dir: str, checkpoint: str,
+                      max_files_per_trigger: int | None, available_now: bool) -> StreamingQuery:
+    """Malformed lines of the stream, each position once, into ``quarantine_dir``."""
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        bad = R.quarantined_lines(batch)
+        bad = B.drop_seen(bad, [B.earlier_batches(spark, quarantine_dir, batch_id)], "seq")
+        B.write_batch(bad, quarantine_dir, batch_id)
+
+    stream = read_rating_stream(spark, source, max_files_per_trigger)
+    return _start(stream, quarantine, checkpoint, available_now)
+
+
 def start_upsert(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
                  max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> StreamingQuery:
-    """Keep ``out_dir/ratings`` current: one rating per pair, latest by seq.
-
-    Each batch writes a new snapshot, numbered by batch id, from the previous
-    snapshot and the batch's events.  The snapshot keeps the winning seq, so a
-    pair's rating only changes to that of a higher seq: a retried or replayed
-    batch changes nothing.  Malformed lines go to ``out_dir/quarantine``.
+                 available_now: bool = True) -> list[StreamingQuery]:
+    """Keep the ratings table under ``out_dir`` current: latest rating per pair by seq.
+
+    The latest (rating, seq) of every pair lives in the streaming state store,
+    keyed by (user_id, movie_id) and partitioned across executors; each
+    micro-batch emits only the pairs it changed, and those rows are appended
+    to ``out_dir/rating_changes`` under the batch id.  A pair's rating only
+    moves to that of a higher seq, so replayed lines change nothing, and a
+    retried batch rewrites its own folder.  A second query on the same source
+    writes malformed lines to ``out_dir/quarantine``.  Returns both queries.
     """
-    ratings_dir = join_path(out_dir, "ratings")
-    quarantine_dir = join_path(out_dir, "quarantine")
+    changes_dir = join_path(out_dir, "rating_changes")
+    stream = read_rating_stream(spark, source, max_files_per_trigger)
+    latest = R.latest_ratings(R.valid_rating_rows(stream), keep_seq=True)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        parsed = R.parse_rating_lines(batch).persist()
-        try:
-            bad = parsed.where(~F.col("valid")).select(*RATING_LOG_COLUMNS, "error").dropDuplicates(["seq"])
-            bad = B.drop_seen(bad, [B.earlier_batches(spark, quarantine_dir, batch_id)], "seq")
-            B.write_batch(bad, quarantine_dir, batch_id)
-            fresh = R.latest_ratings(parsed.where("valid"), keep_seq=True)
-            base = snapshots.read_snapshot(spark, ratings_dir, below=batch_id)
-            if base is not None:
-                both = base.select("user_id", "movie_id", "rating", "seq").unionByName(fresh)
-                fresh = R.latest_ratings(both, keep_seq=True)
-            snapshots.write_snapshot(fresh, ratings_dir, version=batch_id)
-        finally:
-            parsed.unpersist()
+    def append_changes(changes: DataFrame, batch_id: int) -> None:
+        B.write_batch(changes, changes_dir, batch_id)
 
-    stream = read_rating_stream(spark, source, max_files_per_trigger)
-    return _start(stream, upsert, checkpoint, available_now)
+    writer = (latest.writeStream.outputMode("update").foreachBatch(append_changes)
+              .option("checkpointLocation", join_path(checkpoint, "ratings")))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    ratings_query = writer.start()
+    quarantine_query = _quarantine_query(spark, source, join_path(out_dir, "quarantine"),
+                                         join_path(checkpoint, "quarantine"),
+                                         max_files_per_trigger, available_now)
+    return [ratings_query, quarantine_query]
+
+
+def _current_with_seq(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Latest (rating, seq) per pair: newest snapshot plus the changes after it."""
+    snapshot_root = join_path(out_dir, "ratings")
+    changes_dir = join_path(out_dir, "rating_changes")
+    version = snapshots.latest_version(spark, snapshot_root)
+    if version is None:
+        changes = B.all_batches(spark, changes_dir, RATINGS_SCHEMA)
+        return R.latest_ratings(changes.select("user_id", "movie_id", "rating", "seq"), keep_seq=True)
+    base = spark.read.parquet(snapshots.snapshot_path(snapshot_root, version))
+    newer = B.batches_after(spark, changes_dir, version, RATINGS_SCHEMA)
+    both = base.select("user_id", "movie_id", "rating", "seq").unionByName(
+        newer.select("user_id", "movie_id", "rating", "seq"))
+    return R.latest_ratings(both, keep_seq=True)
 
 
 def read_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest ratings snapshot (user_id, movie_id, rating)."""
-    latest = snapshots.read_snapshot(spark, join_path(out_dir, "ratings"))
-    if latest is None:
-        latest = spark.createDataFrame([], RATINGS_SCHEMA)
-    return latest.select("user_id", "movie_id", "rating")
+    """The current ratings table (user_id, movie_id, rating)."""
+    return _current_with_seq(spark, out_dir).select("user_id", "movie_id", "rating")
+
+
+def compact_ratings(spark: SparkSession, out_dir: str) -> str:
+    """Fold the change batches into a ratings snapshot and return its path.
+
+    The snapshot is numbered by the newest batch it includes, so later reads
+    only combine it with the batches after that number.
+    """
+    last = B.last_batch(spark, join_path(out_dir, "rating_changes"))
+    if last is None:
+        raise ValueError(f"no rating changes under {out_dir}")
+    current = _current_with_seq(spark, out_dir)
+    return snapshots.write_snapshot(current.where(F.col("seq").isNotNull()),
+                                    join_path(out_dir, "ratings"), version=last)
 
 
 def ratings_streaming_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the rating log into the ratings table as a stream; return the table."""
     out_dir = out_dir or new_run_dir(spark, "ratings_streaming_upsert")
-    query = start_upsert(spark, table_path(tables_dir, "rating_log"), out_dir,
-                         join_path(out_dir, "_checkpoint"))
-    B.run_until_done(query)
+    for query in start_upsert(spark, table_path(tables_dir, "rating_log"), out_dir,
+                              join_path(out_dir, "_checkpoint")):
+        B.run_until_done(query)
     return read_ratings(spark, out_dir)
