@@ -38,8 +38,10 @@ def test_explicit_build_on_the_base_scenario(spark, tmp_path):
     assert rows[1][3] == pytest.approx(2.3213, abs=1e-3)
     stats = ratings.dataset_stats(spark, folder).first()
     assert tuple(stats) == (4, 2, 3, 4)
-    for name in ("quarantine", "events", "ratings", "recommendations"):
+    for name in ("quarantine", "events", "ratings", "stats", "recommendations"):
         assert os.path.isdir(tmp_path / "run" / name)
+    logged = spark.read.json(str(tmp_path / "run" / "stats")).first()
+    assert (logged["n_ratings"], logged["n_users"], logged["n_rated_movies"], logged["n_movies"]) == (4, 2, 3, 4)
 
 
 def test_implicit_build_gives_the_same_pairs(spark, tmp_path):
@@ -156,3 +158,15 @@ def test_empty_training_set_is_an_error(spark):
     empty = spark.createDataFrame([], "user_id int, movie_id int, rating double")
     with pytest.raises(ValueError, match="no training rows"):
         A.fit_als(empty)
+
+
+def test_strict_parse_writes_nothing_when_a_line_is_bad(spark, tmp_path):
+    folder = _folder(spark, tmp_path, lines=BASE_RATINGS + ["1::2::3.5"])
+    out = tmp_path / "strict"
+    with pytest.raises(Exception, match="malformed rating line"):
+        ratings.parse_ratings_strict(spark, folder, str(out))
+    written = [os.path.join(d, f) for d, _, files in os.walk(out) for f in files
+               if f.endswith(".parquet") and "_temporary" not in d]
+    assert written == []
+    good = _folder(spark, tmp_path, lines=BASE_RATINGS)
+    assert ratings.parse_ratings_strict(spark, good, str(tmp_path / "strict_ok")).count() == 4
