@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import MAX_BROADCAST_IDS, broadcast_if_small
+
 
 def catalog_ids(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id").distinct()
@@ -25,12 +27,12 @@ def unrated_candidates(events: DataFrame, movies: DataFrame) -> DataFrame:
     """Every (user with events, catalogued movie) pair the user has no event for.
 
     The result is the full users x catalog product minus rated pairs, so its
-    size is that product; the planner broadcasts the catalog ids when their
-    size is under the broadcast threshold.  Recommendation jobs do not use
-    this: they rank candidates block-wise (``reelrank.operators.topk``).
+    size is that product; the catalog ids go to every task when they are few
+    enough.  Recommendation jobs do not use this: they rank candidates
+    block-wise (``reelrank.operators.topk``).
     """
     users = events.select("user_id").distinct()
-    pairs = users.crossJoin(catalog_ids(movies))
+    pairs = users.crossJoin(broadcast_if_small(catalog_ids(movies), MAX_BROADCAST_IDS))
     return pairs.join(event_pairs(events), ["user_id", "movie_id"], "left_anti")
 
 
@@ -47,7 +49,8 @@ def off_catalog_rated_movies(valid_rows: DataFrame, movies: DataFrame) -> DataFr
     counts each event once.  The anti join runs first, so only off-catalog
     rows reach the aggregation shuffle.
     """
-    off = valid_rows.join(catalog_ids(movies), "movie_id", "left_anti")
+    off = valid_rows.join(broadcast_if_small(catalog_ids(movies), MAX_BROADCAST_IDS),
+                          "movie_id", "left_anti")
     return off.groupBy("movie_id").agg(
         F.count_distinct("seq").alias("n_events"),
         F.count_distinct("user_id").alias("n_users"))
@@ -68,7 +71,8 @@ def candidate_counts(events: DataFrame, movies: DataFrame, k: int = 20) -> DataF
                      .first())
     n_catalog, n_warm = int(totals["c"]), int(totals["w"])
     flagged = event_pairs(events).join(
-        catalog.withColumn("catalogued", F.lit(True)), "movie_id", "left")
+        broadcast_if_small(catalog.withColumn("catalogued", F.lit(True)), MAX_BROADCAST_IDS),
+        "movie_id", "left")
     per_user = flagged.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_rated"),
         F.count("catalogued").alias("n_rated_catalogued"))
