@@ -216,6 +216,22 @@ def latest_ratings(events: DataFrame, keep_seq: bool = False) -> DataFrame:
     return events.groupBy("user_id", "movie_id").agg(*cols)
 
 
+def merge_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert new events into a stored ratings table.
+
+    ``current`` is (user_id, movie_id, rating), the stored table, which keeps
+    no stream positions; ``updates`` are events (seq, user_id, movie_id,
+    rating).  Stored rows rank below every update, and among updates the
+    highest seq wins.  Applying the same updates again changes nothing.
+    """
+    stored = current.select("user_id", "movie_id", "rating",
+                            F.lit(None).cast("bigint").alias("seq"))
+    merged = stored.unionByName(updates.select("user_id", "movie_id", "rating", "seq"))
+    # Nulls sort lowest, so any update beats the stored row of its pair.
+    order = F.struct(F.col("seq").isNotNull().alias("is_update"), F.col("seq"))
+    return merged.groupBy("user_id", "movie_id").agg(F.max_by("rating", order).alias("rating"))
+
+
 def rated_sets(events: DataFrame) -> DataFrame:
     """Per user, the sorted distinct movie ids they have any event for.
 

@@ -51,3 +51,11 @@ def test_each_line_is_split_once(spark):
     log = tables.rating_log(spark, data_dir("sf0.001"))
     text = plan_text(R.valid_rating_rows(log))
     assert text.count("split(value") == 1
+
+
+def test_user_list_lookups_reach_the_parquet_scan(spark):
+    from reelrank.operators.reports import lookup_users
+
+    store = tables.recommendation_store(spark, data_dir("sf0.001"))
+    text = plan_text(lookup_users(store, [777, 1001]))
+    assert "PushedFilters" in text and "In(user_id" in text

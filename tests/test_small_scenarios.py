@@ -170,3 +170,16 @@ def test_strict_parse_writes_nothing_when_a_line_is_bad(spark, tmp_path):
     assert written == []
     good = _folder(spark, tmp_path, lines=BASE_RATINGS)
     assert ratings.parse_ratings_strict(spark, good, str(tmp_path / "strict_ok")).count() == 4
+
+
+def test_merging_new_events_into_a_stored_ratings_table(spark):
+    from reelrank.operators import ratings as R
+
+    stored = spark.createDataFrame([(1, 1, 3), (1, 2, 4), (2, 1, 5)], "user_id int, movie_id int, rating int")
+    updates = spark.createDataFrame([(10, 1, 1, 1), (12, 1, 1, 2), (11, 1, 1, 5), (13, 3, 3, 0)],
+                                    "seq bigint, user_id int, movie_id int, rating int")
+    merged = R.merge_ratings(stored, updates)
+    expected = [(1, 1, 2), (1, 2, 4), (2, 1, 5), (3, 3, 0)]
+    assert sorted(tuple(r) for r in merged.collect()) == expected
+    again = R.merge_ratings(merged, updates)
+    assert sorted(tuple(r) for r in again.collect()) == expected
