@@ -132,6 +132,20 @@ def strict_ratings(log: DataFrame) -> DataFrame:
     return _keep_valid(log, on_invalid=failure).dropDuplicates(["seq"])
 
 
+def parse_ratings(log: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Parse the rating log, one row per distinct seq.
+
+    ``on_error="fail"`` (the job's default) fails on any malformed line and
+    returns seq, user_id, movie_id, rating; ``on_error="flag"`` keeps every
+    position and adds ``valid`` and ``error``.
+    """
+    if on_error == "fail":
+        return strict_ratings(log)
+    if on_error == "flag":
+        return flagged_ratings(log)
+    raise ValueError(f"on_error must be 'fail' or 'flag', not {on_error!r}")
+
+
 def quarantined_lines(log: DataFrame) -> DataFrame:
     """Rows of ``log`` that are not valid, one per distinct seq, columns unchanged.
 

@@ -82,6 +82,12 @@ def test_strict_parse_fails_on_a_bad_line(spark):
                                 "seq bigint, value string, ingest_time timestamp, producer string")
     with pytest.raises(Exception, match="malformed rating line at seq 1"):
         R.strict_ratings(bad).collect()
+    with pytest.raises(Exception, match="malformed rating line at seq 1"):
+        R.parse_ratings(bad).collect()
+    flagged = sorted((r["seq"], r["valid"]) for r in R.parse_ratings(bad, on_error="flag").collect())
+    assert flagged == [(0, True), (1, False)]
+    with pytest.raises(ValueError):
+        R.parse_ratings(bad, on_error="skip")
 
 
 CATALOG_CASES = [
