@@ -7,10 +7,12 @@ reads only those columns and downstream code sees stable types.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.session import join_path
+from reelrank.session import is_local, join_path, local_path
 
 # Column types of the stored tables, in the order the jobs use them.
 RATING_LOG_COLUMNS = {"seq": "bigint", "value": "string",
@@ -74,10 +76,6 @@ def stream_source(path: str) -> tuple[str, dict[str, str]]:
     is; a table stored as one file is streamed from its folder, filtered to
     that file name.
     """
-    import os
-
-    from reelrank.session import is_local, local_path
-
     if is_local(path) and os.path.isfile(local_path(path)):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return folder, {"pathGlobFilter": name}
