@@ -183,3 +183,32 @@ def test_merging_new_events_into_a_stored_ratings_table(spark):
     assert sorted(tuple(r) for r in merged.collect()) == expected
     again = R.merge_ratings(merged, updates)
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_one_user_with_a_third_of_all_events(spark, tmp_path):
+    # Ratings made up for the test: user 7 sends a third of all lines,
+    # re-rating the same movies many times.
+    import random
+
+    rnd = random.Random(5)
+    lines = []
+    for _ in range(600):
+        lines.append(f"7::{rnd.randrange(40)}::{rnd.randrange(1, 6)}")
+        for _ in range(2):
+            lines.append(f"{rnd.randrange(100, 160)}::{rnd.randrange(60)}::{rnd.randrange(1, 6)}")
+    movies = [(m, f"M{m}") for m in range(70)]
+    folder = _folder(spark, tmp_path, lines=lines, movies=movies,
+                     report_requests=[(i, at(i), 7) for i in range(30)] + [(99, at(99), 100)])
+    recs = build.build_recommendations(spark, folder, out_dir=str(tmp_path / "run")).collect()
+    counts = {r["user_id"]: r for r in ranking.warm_candidate_counts(spark, folder).collect()}
+    per_user = {}
+    for r in recs:
+        per_user.setdefault(r["user_id"], []).append(r)
+    assert set(per_user) == {u for u, c in counts.items() if c["list_length"] > 0}
+    for user, rows in per_user.items():
+        assert len(rows) == counts[user]["list_length"]
+        assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+    rated7 = {int(line.split("::")[1]) for line in lines if line.startswith("7::")}
+    assert not rated7 & {r["movie_id"] for r in per_user[7]}
+    replies = reports.report_responses(spark, folder, str(tmp_path / "replies")).collect()
+    assert len(replies) == 31
