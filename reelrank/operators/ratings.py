@@ -276,6 +276,31 @@ def dataset_counts(events: DataFrame, movies: DataFrame) -> DataFrame:
         F.count_if("is_catalog").alias("n_movies"))
 
 
+def user_activity(events: DataFrame) -> DataFrame:
+    """Per user with events: volume, spread and share of all events.
+
+    n_events counts events (distinct seq), n_movies distinct movies,
+    n_rerated movies with more than one event, first_seq / last_seq bound the
+    user's stream positions, and share is the user's fraction of all events:
+    the users a skew-aware plan must expect.  Aggregation is by (user, movie)
+    first, so a dominant user is spread over its movies before the per-user
+    step; the total is one scalar.
+    """
+    per_pair = events.groupBy("user_id", "movie_id").agg(
+        F.count_distinct("seq").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    per_user = per_pair.groupBy("user_id").agg(
+        F.sum("n").alias("n_events"),
+        F.count(F.lit(1)).alias("n_movies"),
+        F.count_if(F.col("n") > 1).alias("n_rerated"),
+        F.min("lo").alias("first_seq"),
+        F.max("hi").alias("last_seq"))
+    total = events.agg(F.count_distinct("seq")).first()[0]
+    share = F.round(F.col("n_events") / F.lit(max(total, 1)), 6)
+    return per_user.select(
+        "user_id", F.col("n_events").cast("bigint").alias("n_events"), "n_movies", "n_rerated",
+        "first_seq", "last_seq", share.alias("share"))
+
+
 def producer_quality(log: DataFrame) -> DataFrame:
     """Per producer: how much it sent and how much of it was usable.
 
