@@ -59,3 +59,10 @@ def test_user_list_lookups_reach_the_parquet_scan(spark):
     store = tables.recommendation_store(spark, data_dir("sf0.001"))
     text = plan_text(lookup_users(store, [777, 1001]))
     assert "PushedFilters" in text and "In(user_id" in text
+
+
+@pytest.mark.parametrize("job", [catalog.apply_catalog_reference_mode, catalog.validate_catalog,
+                                 catalog.current_catalog, catalog.parse_movies])
+def test_each_upload_body_is_split_once(spark, job):
+    text = plan_text(job(spark, data_dir("sf0.001")))
+    assert text.count("split(body") == 1
