@@ -66,3 +66,12 @@ def test_user_list_lookups_reach_the_parquet_scan(spark):
 def test_each_upload_body_is_split_once(spark, job):
     text = plan_text(job(spark, data_dir("sf0.001")))
     assert text.count("split(body") == 1
+
+
+@pytest.mark.parametrize("operator", [R.flagged_ratings, R.quarantined_lines, R.producer_quality,
+                                      R.rating_events, R.strict_ratings,
+                                      lambda log: R.latest_ratings(R.valid_rating_rows(log)),
+                                      lambda log: R.user_activity(R.valid_rating_rows(log))])
+def test_each_rating_line_is_split_once_in_jobs(spark, operator):
+    log = tables.rating_log(spark, data_dir("sf0.001"))
+    assert plan_text(operator(log)).count("split(value") == 1
