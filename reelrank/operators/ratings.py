@@ -76,20 +76,24 @@ def parse_rating_lines(log: DataFrame) -> DataFrame:
 def _keep_valid(log: DataFrame, on_invalid: Column | None = None) -> DataFrame:
     """(seq, user_id, movie_id, rating) of the valid lines, each line parsed once.
 
-    A filter on ``valid`` would be pushed below the parse and repeat it for
-    every kept row; exploding a one-element array (empty for invalid lines)
-    drops the invalid rows without that.  With ``on_invalid`` an invalid line
-    evaluates that expression instead (used to fail the job).
+    The three fields are typed in a projection, then a generator keeps the
+    valid rows: exploding a one-element array (empty for invalid lines).  A
+    filter on validity would be pushed below the parse and repeat it for
+    every kept row; the generator reads the typed columns as they are.  With
+    ``on_invalid`` an invalid line evaluates that expression instead (used
+    to fail the job).
     """
-    user_id, movie_id, rating, valid = _typed_fields()
-    event = F.array(F.struct(user_id.alias("user_id"), movie_id.alias("movie_id"),
-                             rating.alias("rating")))
+    user_id, movie_id, rating, _ = _typed_fields()
+    typed = _with_fields(log, ["seq", "value"]).select(
+        "seq", "value", user_id.alias("user_id"), movie_id.alias("movie_id"), rating.alias("rating"))
+    valid = (F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+             & F.col("rating").isNotNull())
+    event = F.array(F.struct("user_id", "movie_id", "rating"))
     kept = F.when(valid, event)
     if on_invalid is not None:
         kept = kept.otherwise(on_invalid)
-    return (_with_fields(log, ["seq", "value"])
-            .select("seq", F.explode(kept).alias("_event"))
-            .select("seq", "_event.user_id", "_event.movie_id", "_event.rating"))
+    return (typed.select("seq", F.explode(kept).alias("_event"))
+                 .select("seq", "_event.user_id", "_event.movie_id", "_event.rating"))
 
 
 def flagged_ratings(log: DataFrame) -> DataFrame:
