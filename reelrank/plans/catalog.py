@@ -47,7 +47,7 @@ def current_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
                            tables.catalog_uploads(spark, tables_dir), "accepted")
 
 
-def apply_catalog_reference_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_catalog_line_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog a line-by-line writer leaves: each upload's lines before its first bad one."""
     return K.apply_uploads(tables.movie_titles(spark, tables_dir),
                            tables.catalog_uploads(spark, tables_dir), "prefix")

@@ -17,7 +17,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("job", [
     ratings.parse_ratings_flagged, ratings.dataset_stats, ratings.rated_sets,
-    catalog.validate_catalog, catalog.apply_catalog_reference_mode,
+    catalog.validate_catalog, catalog.apply_catalog_line_prefixes,
     reports.user_report, reports.user_status, reports.lookup_user_ratings,
     reports.recommendation_store_audit, ranking.warm_candidate_counts,
 ])
@@ -61,7 +61,7 @@ def test_user_list_lookups_reach_the_parquet_scan(spark):
     assert "PushedFilters" in text and "In(user_id" in text
 
 
-@pytest.mark.parametrize("job", [catalog.apply_catalog_reference_mode, catalog.validate_catalog,
+@pytest.mark.parametrize("job", [catalog.apply_catalog_line_prefixes, catalog.validate_catalog,
                                  catalog.current_catalog, catalog.parse_movies])
 def test_each_upload_body_is_split_once(spark, job):
     text = plan_text(job(spark, data_dir("sf0.001")))

@@ -118,13 +118,13 @@ def test_later_upload_retitles(spark, tmp_path):
     assert titles[1] == "B" and titles[0] == "Movie0"
 
 
-def test_rejected_upload_changes_nothing_but_leaves_a_prefix_in_reference_mode(spark, tmp_path):
+def test_rejected_upload_changes_nothing_but_leaves_a_line_prefix(spark, tmp_path):
     folder = _catalog_folder(spark, tmp_path, ["8::Ok\n::Bad\n9::Late"])
     (status,) = catalog.validate_catalog(spark, folder).collect()
     assert (status["status"], status["n_lines"], status["n_bad"], status["first_bad_seq"]) == ("malformed", 3, 1, 2)
     whole = dict(tuple(r) for r in catalog.upload_catalog(spark, folder, str(tmp_path / "c")).collect())
     assert whole == dict(BASE_MOVIES)
-    prefix = dict(tuple(r) for r in catalog.apply_catalog_reference_mode(spark, folder).collect())
+    prefix = dict(tuple(r) for r in catalog.apply_catalog_line_prefixes(spark, folder).collect())
     assert prefix == {**dict(BASE_MOVIES), 8: "Ok"}
 
 
