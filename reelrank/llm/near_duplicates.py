@@ -9,8 +9,9 @@ so unrelated documents with a common passage hardly ever meet.
 * Under the first order, every prefix shingle gathers the nodes that hold it.
   One node of the gathering, the pivot, is paired with all others, which takes
   as many pairs as there are nodes, however large the group.
-* A pair must also share prefix shingles under the other orders; what is left
-  is verified on the whole texts.
+* A pair must be close enough in size and share enough of both prefixes, first
+  under the first order, then under the others; what is left is verified on
+  the whole texts.
 * Pairs that pass join their nodes' components.  Gatherings that lie in one
   component are done; the others lose their pivots, which have met everyone,
   and go on with more of them.  At the end, every two nodes of a gathering
@@ -36,6 +37,10 @@ ORDERS = 3
 SKETCH = 1 << 16
 # Node ids are sent to every task up to this number (8 MB); beyond it, texts are shuffled.
 MAX_SENT_IDS = 500_000
+# Sets of these sizes share so many shingles if they are similar, and the first of them comes early enough in both.
+OVERLAP = f"ceil({MIN_PERCENT} * (size + pivot.size) / {100 + MIN_PERCENT}.0D)"
+MAY_BE_SIMILAR = (f"100 * least(size, pivot.size) >= {MIN_PERCENT} * greatest(size, pivot.size) "
+                  f"AND place <= size - {OVERLAP} AND pivot.place <= pivot.size - {OVERLAP}")
 SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -99,16 +104,40 @@ def describe_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, n_shingles long, a long, b long, prefix array<long>")
 
 
+def _shared_enough(x: np.ndarray, y: np.ndarray, n_x: int, n_y: int) -> bool:
+    """Whether two prefixes share as many shingles as those of similar sets must.
+
+    All that two sets share is in both prefixes or behind one of them.
+    """
+    overlap = -(-MIN_PERCENT * (n_x + n_y) // (100 + MIN_PERCENT))
+    behind = -(-MIN_PERCENT * max(n_x, n_y) // 100) - 1
+    return len(np.intersect1d(x, y, assume_unique=True)) >= max(1, overlap - behind)
+
+
+def candidate_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that share enough under the first order."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = [[value.values.to_numpy() for value in batch.column(n)] for n in ("x", "y")]
+            sizes = [batch.column(n).to_pylist() for n in ("n_x", "n_y")]
+            kept = pa.array([i for i, row in enumerate(zip(*arrays, *sizes)) if _shared_enough(*row)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(c).take(kept) for c in ("a", "b")], ["a", "b"])
+
+    x = sets.select(F.col("doc_id").alias("a"), F.col("prefix").alias("x"), F.col("n_shingles").alias("n_x"))
+    y = sets.select(F.col("doc_id").alias("b"), F.col("prefix").alias("y"), F.col("n_shingles").alias("n_y"))
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", "n_x", "n_y").mapInArrow(check, "a long, b long")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, counts: np.ndarray) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts pass the other orders' filters and are similar enough."""
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def similar(x: np.ndarray, y: np.ndarray) -> bool:
-            for order in range(1, ORDERS):
-                if not len(np.intersect1d(prefix(x, counts, order), prefix(y, counts, order), assume_unique=True)):
-                    return False
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * both >= MIN_PERCENT * (len(x) + len(y) - both)
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        for order in range(1, ORDERS):
+            if not _shared_enough(prefix(x, counts, order), prefix(y, counts, order), len(x), len(y)):
+                return False
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= MIN_PERCENT * (len(x) + len(y) - both)
 
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, others = [], batch.column("other")
             for first, own in slices(batch.column("text")):
@@ -127,6 +156,14 @@ def _among(df: DataFrame, ids: DataFrame) -> DataFrame:
     return df.join(F.broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids, "doc_id", "left_semi")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+
+def _with_component(gathered: DataFrame, components: DataFrame) -> DataFrame:
+    return gathered.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
@@ -134,7 +171,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     shorter text is one run.  component_id is the smallest doc_id that links
     reach.  Null and empty texts have an empty set and are alone.  Rows
     without a doc_id take no part and have no component.  Rows that share a
-    doc_id are one node; they belong together whatever their texts.
+    doc_id are one node; any of their sets can link them.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
@@ -145,10 +182,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(named.groupBy("a", "b").agg(F.min("doc_id").alias("node")), f"{folder}/nodes")
     # One text of each distinct set stands for all documents that have it.
     own = _among(named, nodes.select(F.col("node").alias("doc_id"))).select(
-        F.explode("prefix").alias("shingle"), F.col("doc_id").alias("node"))
+        F.posexplode("prefix").alias("place", "shingle"), F.col("doc_id").alias("node"), F.col("n_shingles").cast("int").alias("size"))
     shared = own.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
     gathered = stored(own.join(shared.select("shingle"), "shingle"), f"{folder}/gathered-0")
-    texts = stored(_among(docs, gathered.select(F.col("node").alias("doc_id"))).dropDuplicates(["doc_id"]), f"{folder}/texts")
 
     links = named.join(nodes, ["a", "b"]).where("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     links = stored(links.distinct(), f"{folder}/links-0")
@@ -156,27 +192,26 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     n_pivots, turn = 1, 0
     while gathered.head(1):
         turn += 1
-        labelled = gathered.withColumn("component", F.col("node"))
-        if components is not None:
-            labelled = (gathered.join(components, "node", "left")
-                                .select("shingle", "node", F.coalesce("component", "node").alias("component")))
-        if n_pivots == 1:
-            pivots = gathered.groupBy("shingle").agg(F.min("node").alias("pivot"))
+        if components is None:
+            labelled = gathered.withColumn("component", F.col("node"))
         else:
-            place = F.row_number().over(Window.partitionBy("shingle").orderBy("node"))
-            pivots = gathered.withColumn("place", place).where(F.col("place") <= n_pivots).select("shingle", F.col("node").alias("pivot"))
-        heads = labelled.select("shingle", F.col("node").alias("pivot"), F.col("component").alias("own")).join(pivots, ["shingle", "pivot"])
-        pairs = stored(labelled.join(heads, "shingle").where("node > pivot AND component != own")
-                               .select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), f"{folder}/pairs-{turn}")
-        found = stored(similar_pairs(pairs, texts, counts), f"{folder}/links-{turn}")
-        links = links.unionByName(found)
-        components = connected_components(links)
+            labelled = _with_component(gathered, components)
+        turn_of = F.row_number().over(Window.partitionBy("shingle").orderBy("node"))
+        pivots = (labelled.groupBy("shingle").agg(F.min(F.struct("node", "size", "place", "component")).alias("pivot")) if n_pivots == 1 else
+                  labelled.withColumn("turn", turn_of).where(F.col("turn") <= n_pivots)
+                          .select("shingle", F.struct("node", "size", "place", "component").alias("pivot")))
+        apart = labelled.join(pivots, "shingle").where("node > pivot.node AND component != pivot.component").where(MAY_BE_SIMILAR)
+        pairs = stored(apart.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct(), f"{folder}/pairs-{turn}")
+        pairs = stored(candidate_pairs(pairs, _among(named, _ends(pairs))), f"{folder}/candidates-{turn}")
+        found = stored(similar_pairs(pairs, _among(docs, _ends(pairs)), counts), f"{folder}/links-{turn}")
+        if components is None or found.head(1):
+            links = links.unionByName(found)
+            components = connected_components(links)
         # Pivots have met all others; gatherings within one component are done.
-        rest = gathered.join(pivots.withColumnRenamed("pivot", "node"), ["shingle", "node"], "left_anti")
-        rest = (rest.join(components, "node", "left")
-                    .select("shingle", "node", F.coalesce("component", "node").alias("component")))
+        met = pivots.select("shingle", F.col("pivot.node").alias("node"))
+        rest = _with_component(gathered.join(met, ["shingle", "node"], "left_anti"), components)
         open_ = rest.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
-        gathered = stored(rest.join(open_, "shingle").select("shingle", "node"), f"{folder}/gathered-{turn}")
+        gathered = stored(rest.join(open_, "shingle").select("shingle", "node", "size", "place"), f"{folder}/gathered-{turn}")
         n_pivots *= 8
     if components is None:
         components = connected_components(links)

@@ -74,7 +74,11 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
 
 
 def find_anchors(docs: list[bytes]) -> tuple[np.ndarray, ...]:
-    """(document, anchor hash, hash of the surroundings, position, bytes before, bytes from there on)."""
+    """(document, anchor hash, hash of the surroundings, position, bytes before, bytes from there on).
+
+    Surroundings that a document has twice are repeated for certain.  They are
+    given once, and what they cover is added in rows whose anchor hash is 0.
+    """
     data = np.frombuffer(b"".join(docs), np.uint8)
     stops = np.cumsum([len(doc) for doc in docs])
     starts = stops - [len(doc) for doc in docs]
@@ -94,7 +98,15 @@ def find_anchors(docs: list[bytes]) -> tuple[np.ndarray, ...]:
     doc = np.searchsorted(stops, at, side="right")
     low, high = np.maximum(at - MARGIN, starts[doc]), np.minimum(at + LENGTH, stops[doc])
     around = mix(hashes.of(low, high) + (at - low).astype(np.uint64))
-    return doc, grams[at], around, at - starts[doc], at - low, high - at
+    _, once, kind, times = np.unique(mix(grams[at] + doc.astype(np.uint64)) ^ around, return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(times[kind] > 1)
+    low_, high_, doc_ = low[again], np.maximum.accumulate(high[again]), doc[again]
+    heads = np.flatnonzero(np.concatenate([[True], (low_[1:] > high_[:-1]) | (doc_[1:] != doc_[:-1])])[:len(again)])
+    tails = np.concatenate([heads[1:], [len(again)]])[:len(heads)] - 1
+    nothing = np.zeros(len(heads), np.uint64)
+    return (np.concatenate([doc[once], doc_[heads]]), np.concatenate([grams[at][once], nothing]), np.concatenate([around[once], nothing]),
+            np.concatenate([at[once] - starts[doc[once]], low_[heads] - starts[doc_[heads]]]),
+            np.concatenate([(at - low)[once], np.zeros(len(heads), np.int64)]), np.concatenate([(high - at)[once], high_[tails] - low_[heads]]))
 
 
 def anchor_rows(docs: DataFrame) -> DataFrame:
@@ -237,7 +249,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     folder = new_run_dir(docs.sparkSession, "repeated-passages")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("doc", F.xxhash64("doc_id", "text"))
-    anchors = stored(anchor_rows(docs.select("doc", "text")), f"{folder}/anchors")
+    found = stored(anchor_rows(docs.select("doc", "text")), f"{folder}/anchors")
+    anchors, known = found.where("gram != 0"), found.where("gram = 0")
     several = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("x"), F.max("around").alias("y"))
                       .where("n > 1").select("gram", (F.col("x") != F.col("y")).alias("mixed")))
     repeated = stored(anchors.join(several, "gram"), f"{folder}/repeated")
@@ -270,6 +283,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     spans = repeated.join(stored(whole.unionByName(partly), f"{folder}/marked"), ["gram", "around"]).select(
         "doc", F.struct((F.col("at") - F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("stop")).alias("span"))
+    spans = spans.unionByName(known.select("doc", F.struct(F.col("at").alias("start"), (F.col("at") + F.col("after")).alias("stop")).alias("span")))
     spans = stored(spans.groupBy("doc").agg(F.array_sort(F.collect_set("span")).alias("spans")), f"{folder}/spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
