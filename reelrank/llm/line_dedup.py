@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.components import stored
 from reelrank.llm.text import slices
 from reelrank.session import new_run_dir
 
@@ -123,7 +124,9 @@ def drop_repeated_lines(docs: DataFrame, *, n_batches: int = N_BATCHES, fanout:
     index = LineRuns(spark, f"{folder}/index", fanout, min_documents)
     for number in range(len(cuts) + 1):
         index.add(lines.where(F.col("batch") == number).drop("batch"))
-    dropped = (lines.join(index.repeated(), ["a", "b"]).where("doc_id < keeper")
+    # Stored, the repeated lines have a known size, and a line held by very many documents can be split in the join.
+    repeated = stored(index.repeated(), f"{folder}/repeated")
+    dropped = (lines.join(repeated, ["a", "b"]).where("doc_id < keeper")
                     .groupBy("doc_id").agg(F.collect_set("a").alias("_dropped"))
                     .withColumnRenamed("doc_id", "_doc_id"))
 

@@ -184,7 +184,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     own = _among(named, nodes.select(F.col("node").alias("doc_id"))).select(
         F.posexplode("prefix").alias("place", "shingle"), F.col("doc_id").alias("node"), F.col("n_shingles").cast("int").alias("size"))
     shared = own.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
-    gathered = stored(own.join(shared.select("shingle"), "shingle"), f"{folder}/gathered-0")
+    # What is joined with hot shingles is stored first; Spark then splits them.
+    gathered = stored(own.join(stored(shared.select("shingle"), f"{folder}/shared"), "shingle"), f"{folder}/gathered-0")
 
     links = named.join(nodes, ["a", "b"]).where("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     links = stored(links.distinct(), f"{folder}/links-0")
@@ -200,6 +201,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         pivots = (labelled.groupBy("shingle").agg(F.min(F.struct("node", "size", "place", "component")).alias("pivot")) if n_pivots == 1 else
                   labelled.withColumn("turn", turn_of).where(F.col("turn") <= n_pivots)
                           .select("shingle", F.struct("node", "size", "place", "component").alias("pivot")))
+        pivots = stored(pivots, f"{folder}/pivots-{turn}")
         apart = labelled.join(pivots, "shingle").where("node > pivot.node AND component != pivot.component").where(MAY_BE_SIMILAR)
         pairs = stored(apart.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct(), f"{folder}/pairs-{turn}")
         pairs = stored(candidate_pairs(pairs, _among(named, _ends(pairs))), f"{folder}/candidates-{turn}")
@@ -210,8 +212,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         # Pivots have met all others; gatherings within one component are done.
         met = pivots.select("shingle", F.col("pivot.node").alias("node"))
         rest = _with_component(gathered.join(met, ["shingle", "node"], "left_anti"), components)
+        rest = stored(rest, f"{folder}/rest-{turn}")
         open_ = rest.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
-        gathered = stored(rest.join(open_, "shingle").select("shingle", "node", "size", "place"), f"{folder}/gathered-{turn}")
+        gathered = stored(rest.join(stored(open_, f"{folder}/open-{turn}"), "shingle").select("shingle", "node", "size", "place"), f"{folder}/gathered-{turn}")
         n_pivots *= 8
     if components is None:
         components = connected_components(links)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.text import slices
-from reelrank.llm.tokens import RunEncoder, tokenizer_json
+from reelrank.llm.tokens import shared_encoder, tokenizer_json
 
 SEQUENCE_LENGTH = 2048
 OPEN_SEQUENCES = 256
@@ -84,7 +84,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, length:
     chars = docs.agg(F.sum(F.length("text")).alias("n")).first().n or 0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = RunEncoder(tokenizer), BestFit(length, max_open)
+        encoder, bins = shared_encoder(tokenizer), BestFit(length, max_open)
         base = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, texts in slices(batch.column("text")):

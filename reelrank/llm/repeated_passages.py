@@ -251,9 +251,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("doc", F.xxhash64("doc_id", "text"))
     found = stored(anchor_rows(docs.select("doc", "text")), f"{folder}/anchors")
     anchors, known = found.where("gram != 0"), found.where("gram = 0")
+    # Stored before the join, so that a very common anchor can be split there.
     several = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("x"), F.max("around").alias("y"))
                       .where("n > 1").select("gram", (F.col("x") != F.col("y")).alias("mixed")))
-    repeated = stored(anchors.join(several, "gram"), f"{folder}/repeated")
+    repeated = stored(anchors.join(stored(several, f"{folder}/several"), "gram"), f"{folder}/repeated")
 
     # One row for each different surrounding; where it occurs twice, all of it is repeated.
     kinds = stored(repeated.groupBy("gram", "around").agg(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.text import slices
-from reelrank.llm.tokens import RunEncoder, tokenizer_json
+from reelrank.llm.tokens import shared_encoder, tokenizer_json
 
 DICTIONARY_BYTES = 64 << 10
 # The dictionary is trained on the documents with the lowest id hashes.
@@ -39,7 +39,7 @@ BLOCK_SCHEMA = ("dictionary string, shard int, block int, start long, doc_ids ar
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit, binary) of every row."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = RunEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 
 import numpy as np
 
 # White space as Unicode defines it; Python's own class also counts U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_CACHED_RUNS = 400_000
+MAX_CACHED_RUNS = 1_000_000
 
 
 def tokenizer_json(path: str) -> str:
@@ -49,3 +50,12 @@ class RunEncoder:
                 self.known[run] = np.array(found.ids, "<u4").tobytes()
         end = np.array([end_id], "<u4").tobytes()
         return [b"".join([*map(self.known.__getitem__, own), end]) for own in runs]
+
+
+def shared_encoder(tokenizer: str) -> RunEncoder:
+    """The worker process's encoder, which keeps its known runs from task to task."""
+    encoders = sys.modules.setdefault("_corpus_encoders", {})
+    if tokenizer not in encoders:
+        encoders.clear()
+        encoders[tokenizer] = RunEncoder(tokenizer)
+    return encoders[tokenizer]
