@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import MAX_BROADCAST_IDS, broadcast_if_small
+from reelrank.operators.joins import broadcast_if_small
 
 
 def catalog_ids(movies: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def unrated_candidates(events: DataFrame, movies: DataFrame) -> DataFrame:
     block-wise (``reelrank.operators.topk``).
     """
     users = events.select("user_id").distinct()
-    pairs = users.crossJoin(broadcast_if_small(catalog_ids(movies), MAX_BROADCAST_IDS))
+    pairs = users.crossJoin(broadcast_if_small(catalog_ids(movies)))
     return pairs.join(event_pairs(events), ["user_id", "movie_id"], "left_anti")
 
 
@@ -49,7 +49,7 @@ def off_catalog_rated_movies(valid_rows: DataFrame, movies: DataFrame) -> DataFr
     counts each event once.  The anti join runs first, so only off-catalog
     rows reach the aggregation shuffle.
     """
-    off = valid_rows.join(broadcast_if_small(catalog_ids(movies), MAX_BROADCAST_IDS),
+    off = valid_rows.join(broadcast_if_small(catalog_ids(movies)),
                           "movie_id", "left_anti")
     return off.groupBy("movie_id").agg(
         F.count_distinct("seq").alias("n_events"),
@@ -71,7 +71,7 @@ def candidate_counts(events: DataFrame, movies: DataFrame, k: int = 20) -> DataF
                      .first())
     n_catalog, n_warm = int(totals["c"]), int(totals["w"])
     flagged = event_pairs(events).join(
-        broadcast_if_small(catalog.withColumn("catalogued", F.lit(True)), MAX_BROADCAST_IDS),
+        broadcast_if_small(catalog.withColumn("catalogued", F.lit(True))),
         "movie_id", "left")
     per_user = flagged.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_rated"),

@@ -165,7 +165,7 @@ def quarantined_lines(log: DataFrame) -> DataFrame:
 
 # Repeated stream positions shipped to every task to pick their rows out of
 # the log; past this many the whole log is aggregated by position instead.
-MAX_BROADCAST_REPLAYS = 5_000_000
+MAX_BROADCAST_REPLAYS = 1_000_000
 
 
 def _replay_summary(rows: DataFrame) -> DataFrame:

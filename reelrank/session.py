@@ -23,10 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Streaming state (the latest rating of every user and movie pair) lives
-    # in RocksDB on executor disks rather than on the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpoint files of datasets no longer referenced are removed by Spark.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -24,6 +24,8 @@ LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in RATING_LOG_COLUMNS.items())
 EVENT_SCHEMA = "seq bigint, user_id int, movie_id int, rating int"
 QUARANTINE_SCHEMA = f"{LOG_SCHEMA}, error string"
 RATINGS_SCHEMA = "user_id int, movie_id int, rating int, seq bigint"
+# Micro-batches between two rewrites of the ratings table.
+FOLD_EVERY = 20
 
 
 def read_rating_stream(spark: SparkSession, source: str,
@@ -55,7 +57,7 @@ def start_ingest(spark: SparkSession, source: str, log_dir: str, checkpoint: str
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["seq"])
-        rows = B.drop_seen(rows, [B.earlier_batches(spark, log_dir, batch_id)], "seq")
+        rows = B.drop_seen(rows, [B.read_batches(spark, log_dir, LOG_SCHEMA, before=batch_id)], "seq")
         B.write_batch(rows, log_dir, batch_id)
 
     stream = read_rating_stream(spark, source, max_files_per_trigger)
@@ -63,7 +65,7 @@ def start_ingest(spark: SparkSession, source: str, log_dir: str, checkpoint: str
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return B.all_batches(spark, log_dir, LOG_SCHEMA).select(list(RATING_LOG_COLUMNS))
+    return B.read_batches(spark, log_dir, LOG_SCHEMA).select(list(RATING_LOG_COLUMNS))
 
 
 def ingest_rating_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,8 +94,8 @@ def start_parse(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
 
     def parse(batch: DataFrame, batch_id: int) -> None:
         parsed = R.parse_rating_lines(batch.dropDuplicates(["seq"]))
-        seen = [B.earlier_batches(spark, events_dir, batch_id),
-                B.earlier_batches(spark, quarantine_dir, batch_id)]
+        seen = [B.read_batches(spark, events_dir, EVENT_SCHEMA, before=batch_id),
+                B.read_batches(spark, quarantine_dir, QUARANTINE_SCHEMA, before=batch_id)]
         parsed = B.drop_seen(parsed, seen, "seq").persist()
         try:
             B.write_batch(parsed.where("valid").select("seq", "user_id", "movie_id", "rating"),
@@ -109,8 +111,8 @@ def start_parse(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
 
 def read_parsed(spark: SparkSession, out_dir: str) -> DataFrame:
     """Events and quarantined lines together, in the flagged-parse columns."""
-    events = B.all_batches(spark, join_path(out_dir, "events"), EVENT_SCHEMA)
-    bad = B.all_batches(spark, join_path(out_dir, "quarantine"), QUARANTINE_SCHEMA)
+    events = B.read_batches(spark, join_path(out_dir, "events"), EVENT_SCHEMA)
+    bad = B.read_batches(spark, join_path(out_dir, "quarantine"), QUARANTINE_SCHEMA)
     good = events.select("seq", "user_id", "movie_id", "rating",
                          F.lit(True).alias("valid"), F.lit(None).cast("string").alias("error"))
     none = F.lit(None).cast("int")
@@ -130,87 +132,66 @@ def parse_ratings_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 # ---------------------------------------------------------------- upsert
 
-def _quarantine_query(spark: SparkSession, source: str, quarantine_dir: str, checkpoint: str,
-                      max_files_per_trigger: int | None, available_now: bool) -> StreamingQuery:
-    """Malformed lines of the stream, each position once, into ``quarantine_dir``."""
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        bad = R.quarantined_lines(batch)
-        bad = B.drop_seen(bad, [B.earlier_batches(spark, quarantine_dir, batch_id)], "seq")
-        B.write_batch(bad, quarantine_dir, batch_id)
-
-    stream = read_rating_stream(spark, source, max_files_per_trigger)
-    return _start(stream, quarantine, checkpoint, available_now)
-
-
 def start_upsert(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
-                 max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> list[StreamingQuery]:
+                 max_files_per_trigger: int | None = None, fold_every: int = FOLD_EVERY,
+                 available_now: bool = True) -> StreamingQuery:
     """Keep the ratings table under ``out_dir`` current: latest rating per pair by seq.
 
-    The latest (rating, seq) of every pair lives in the streaming state store,
-    keyed by (user_id, movie_id) and partitioned across executors; each
-    micro-batch emits only the pairs it changed, and those rows are appended
-    to ``out_dir/rating_changes`` under the batch id.  A pair's rating only
-    moves to that of a higher seq, so replayed lines change nothing, and a
-    retried batch rewrites its own folder.  A second query on the same source
-    writes malformed lines to ``out_dir/quarantine``.  Returns both queries.
+    Each micro-batch writes the latest rating of its own pairs to
+    ``out_dir/rating_changes`` and its malformed lines to
+    ``out_dir/quarantine``.  Every ``fold_every`` batches the changes are
+    folded into a new snapshot of ``out_dir/ratings``.  A pair's rating only
+    moves to that of a higher seq, so replayed lines change nothing.
     """
-    changes_dir = join_path(out_dir, "rating_changes")
-    stream = read_rating_stream(spark, source, max_files_per_trigger)
-    latest = R.latest_ratings(R.valid_rating_rows(stream), keep_seq=True)
+    changes_dir, quarantine_dir = join_path(out_dir, "rating_changes"), join_path(out_dir, "quarantine")
 
-    def append_changes(changes: DataFrame, batch_id: int) -> None:
-        B.write_batch(changes, changes_dir, batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        bad = R.quarantined_lines(batch)
+        bad = B.drop_seen(bad, [B.read_batches(spark, quarantine_dir, LOG_SCHEMA, before=batch_id)], "seq")
+        B.write_batch(bad, quarantine_dir, batch_id)
+        B.write_batch(R.latest_ratings(R.valid_rating_rows(batch), keep_seq=True), changes_dir, batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold_ratings(spark, out_dir)
 
-    writer = (latest.writeStream.outputMode("update").foreachBatch(append_changes)
-              .option("checkpointLocation", join_path(checkpoint, "ratings")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    ratings_query = writer.start()
-    quarantine_query = _quarantine_query(spark, source, join_path(out_dir, "quarantine"),
-                                         join_path(checkpoint, "quarantine"),
-                                         max_files_per_trigger, available_now)
-    return [ratings_query, quarantine_query]
+    stream = read_rating_stream(spark, source, max_files_per_trigger)
+    return _start(stream, upsert, checkpoint, available_now)
 
 
-def _current_with_seq(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest (rating, seq) per pair: newest snapshot plus the changes after it."""
-    snapshot_root = join_path(out_dir, "ratings")
+def _current_with_seq(spark: SparkSession, out_dir: str, version: int | None) -> DataFrame:
+    """Latest (rating, seq) per pair: snapshot ``version`` plus the changes after it."""
     changes_dir = join_path(out_dir, "rating_changes")
-    version = snapshots.latest_version(spark, snapshot_root)
     if version is None:
-        changes = B.all_batches(spark, changes_dir, RATINGS_SCHEMA)
-        return R.latest_ratings(changes.select("user_id", "movie_id", "rating", "seq"), keep_seq=True)
-    base = spark.read.parquet(snapshots.snapshot_path(snapshot_root, version))
-    newer = B.batches_after(spark, changes_dir, version, RATINGS_SCHEMA)
-    both = base.select("user_id", "movie_id", "rating", "seq").unionByName(
-        newer.select("user_id", "movie_id", "rating", "seq"))
-    return R.latest_ratings(both, keep_seq=True)
+        return R.latest_ratings(B.read_batches(spark, changes_dir, RATINGS_SCHEMA), keep_seq=True)
+    base = spark.read.schema(RATINGS_SCHEMA).parquet(
+        snapshots.snapshot_path(join_path(out_dir, "ratings"), version))
+    newer = B.read_batches(spark, changes_dir, RATINGS_SCHEMA, after=version)
+    return R.latest_ratings(base.unionByName(newer), keep_seq=True)
 
 
 def read_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current ratings table (user_id, movie_id, rating)."""
-    return _current_with_seq(spark, out_dir).select("user_id", "movie_id", "rating")
+    version = snapshots.latest_version(spark, join_path(out_dir, "ratings"))
+    return _current_with_seq(spark, out_dir, version).select("user_id", "movie_id", "rating")
 
 
-def compact_ratings(spark: SparkSession, out_dir: str) -> str:
-    """Fold the change batches into a ratings snapshot and return its path.
+def fold_ratings(spark: SparkSession, out_dir: str) -> None:
+    """Fold all committed change batches into a new snapshot of the ratings table.
 
-    The snapshot is numbered by the newest batch it includes, so later reads
-    only combine it with the batches after that number.
+    The snapshot is numbered by the newest batch it includes, so readers add
+    only later ones.  Batches commit in order: one that is still being
+    written, or will be retried, has a higher number.
     """
-    last = B.last_batch(spark, join_path(out_dir, "rating_changes"))
-    if last is None:
-        raise ValueError(f"no rating changes under {out_dir}")
-    current = _current_with_seq(spark, out_dir)
-    return snapshots.write_snapshot(current.where(F.col("seq").isNotNull()),
-                                    join_path(out_dir, "ratings"), version=last)
+    committed = B.committed_batches(spark, join_path(out_dir, "rating_changes"))
+    root = join_path(out_dir, "ratings")
+    version = snapshots.latest_version(spark, root)
+    if committed and committed[-1] != version:
+        snapshots.write_snapshot(_current_with_seq(spark, out_dir, version), root, version=committed[-1])
 
 
 def ratings_streaming_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the rating log into the ratings table as a stream; return the table."""
     out_dir = out_dir or new_run_dir(spark, "ratings_streaming_upsert")
-    for query in start_upsert(spark, table_path(tables_dir, "rating_log"), out_dir,
-                              join_path(out_dir, "_checkpoint")):
-        B.run_until_done(query)
+    B.run_until_done(start_upsert(spark, table_path(tables_dir, "rating_log"), out_dir,
+                                  join_path(out_dir, "_checkpoint")))
+    fold_ratings(spark, out_dir)
     return read_ratings(spark, out_dir)

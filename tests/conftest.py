@@ -23,12 +23,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="reelrank-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="reelrank-tests", shuffle_partitions=8, extra_conf={
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="reelrank-tests-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="reelrank-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
