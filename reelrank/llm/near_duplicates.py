@@ -157,7 +157,8 @@ def _among(df: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    """doc_id of both sides; a pivot's many pairs are reduced to one row first."""
+    return pairs.select(F.col("a").alias("doc_id")).distinct().unionByName(pairs.select(F.col("b").alias("doc_id")).distinct())
 
 
 def _with_component(gathered: DataFrame, components: DataFrame) -> DataFrame:
@@ -215,7 +216,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         rest = stored(rest, f"{folder}/rest-{turn}")
         open_ = rest.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
         gathered = stored(rest.join(stored(open_, f"{folder}/open-{turn}"), "shingle").select("shingle", "node", "size", "place"), f"{folder}/gathered-{turn}")
-        n_pivots *= 8
+        n_pivots *= 4
     if components is None:
         components = connected_components(links)
     return (sets.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
