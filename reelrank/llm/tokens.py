@@ -18,7 +18,7 @@ import numpy as np
 # White space as Unicode defines it; Python's own class also counts U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_CACHED_RUNS = 1_000_000
+MAX_CACHED_RUNS = 500_000
 
 
 def tokenizer_json(path: str) -> str:
