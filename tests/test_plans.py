@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from reelrank.operators import ratings as R
@@ -75,3 +77,16 @@ def test_each_upload_body_is_split_once(spark, job):
 def test_each_rating_line_is_split_once_in_jobs(spark, operator):
     log = tables.rating_log(spark, data_dir("sf0.001"))
     assert plan_text(operator(log)).count("split(value") == 1
+
+
+@pytest.mark.parametrize("job", [reports.lookup_user_ratings, reports.user_report])
+def test_ratings_are_reduced_to_pairs_before_the_join_by_user(spark, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The plan lists parents first: the join by user, the aggregate by pair, then the log.
+    log = plan.index("split(value")
+    by_pair = [m.start() for m in re.finditer(r"Aggregate \[user_id#\d+, movie_id#\d+\]", plan) if m.start() < log]
+    assert by_pair and plan.rindex("Join LeftSemi", 0, log) < by_pair[-1]
