@@ -216,7 +216,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         rest = stored(rest, f"{folder}/rest-{turn}")
         open_ = rest.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
         gathered = stored(rest.join(stored(open_, f"{folder}/open-{turn}"), "shingle").select("shingle", "node", "size", "place"), f"{folder}/gathered-{turn}")
-        n_pivots *= 4
+        n_pivots *= 8
     if components is None:
         components = connected_components(links)
     return (sets.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
