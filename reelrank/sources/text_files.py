@@ -38,10 +38,15 @@ def read_catalog_upload_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("body"))
 
 
-def read_rating_text_stream(spark: SparkSession, source: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rating lines from text files landing in ``source``, with their file split."""
+def read_rating_text_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                            line_separator: str | None = None) -> DataFrame:
+    """Rating lines from text files landing in ``source``, with their file split.
+
+    Lines end at LF, CRLF or CR, or only at ``line_separator`` if it is given.
+    """
     reader = spark.readStream.format("text")
+    if line_separator:
+        reader = reader.option("lineSep", line_separator)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(source)
@@ -78,11 +83,12 @@ def number_lines(batch: DataFrame, batch_id: int, producer: str) -> DataFrame:
 
 def start_text_ingest(spark: SparkSession, source: str, log_dir: str, checkpoint: str, *,
                       producer: str = "text-files", max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, line_separator: str | None = None,
+                      keep_empty: bool = True) -> StreamingQuery:
     """Append the lines of text files landing in ``source`` to the rating log.
 
-    Lines are kept as read (line terminators removed), empty ones included;
-    nothing is parsed or validated.  A retried batch reads the same files
+    Lines are kept as read (line terminators removed), empty ones only with
+    ``keep_empty``; nothing is parsed or validated.  A retried batch reads the same files
     with the same splits, so it gets the same positions and overwrites its
     own output.
     """
@@ -94,7 +100,9 @@ def start_text_ingest(spark: SparkSession, source: str, log_dir: str, checkpoint
         finally:
             kept.unpersist()
 
-    stream = read_rating_text_stream(spark, source, max_files_per_trigger)
+    stream = read_rating_text_stream(spark, source, max_files_per_trigger, line_separator)
+    if not keep_empty:
+        stream = stream.where("value != ''")
     writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
