@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import sys
+from array import array
 
 import numpy as np
 
@@ -19,6 +20,7 @@ import numpy as np
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 MAX_CACHED_RUNS = 500_000
+RUNS_JOINED = 100
 
 
 def tokenizer_json(path: str) -> str:
@@ -36,18 +38,41 @@ class RunEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # special tokens spelled out in a text are text
+        self.joining = Tokenizer.from_str(tokenizer)  # here they part a text, and nothing merges across them
+        self.special = {i: token.content for i, token in self.joining.get_added_tokens_decoder().items()
+                        if token.special and not (token.lstrip or token.rstrip or token.single_word)}
         self.known: dict[str, bytes] = {}
 
+    def _encode_runs(self, runs: list[str]) -> list[bytes]:
+        """The ids of every run, encoded one by one."""
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+
+    def _encode_joined(self, runs: list[str]) -> list[bytes]:
+        """The ids of every run, encoded many at a time with a special token between them."""
+        if not self.special:
+            return self._encode_runs(runs)
+        separator = next(iter(self.special.values()))
+        groups = [runs[start:start + RUNS_JOINED] for start in range(0, len(runs), RUNS_JOINED)]
+        encoded = []
+        for group, found in zip(groups, self.joining.encode_batch_fast([separator.join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(np.isin(ids, list(self.special)))).tolist()
+            if len(ends) != len(group) - 1:  # some run has a special token's text in it
+                encoded += self._encode_runs(group)
+                continue
+            data = ids.tobytes()
+            encoded += [data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], [*ends, len(data)])]
+        return encoded
+
     def encode(self, docs: list[bytes], end_id: int) -> list[bytes]:
         """The ids of every text, followed by ``end_id``."""
         runs = [RUNS.findall(doc.decode("utf-8", "replace")) for doc in docs]
         if len(self.known) > MAX_CACHED_RUNS:
             self.known.clear()
-        new = list({run for own in runs for run in own if run not in self.known})
+        new = list(set().union(*runs).difference(self.known))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            for run, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[run] = np.array(found.ids, "<u4").tobytes()
+            self.known.update(zip(part, self._encode_joined(part)))
         end = np.array([end_id], "<u4").tobytes()
         return [b"".join([*map(self.known.__getitem__, own), end]) for own in runs]
 
