@@ -1,7 +1,7 @@
 """The corpus operators applied to whole stored tables, summarized one row per item.
 
 Each function takes the session and the folder that holds ``documents``,
-``pages``, ``embeddings`` and ``labels`` as ``<name>.parquet``.  Texts are
+``pages``, ``embeddings``, ``benchmark`` and ``labels`` as ``<name>.parquet``.  Texts are
 reported by hash and tokens by checksum; the operators themselves return them
 in full.
 """
@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import (line_dedup, near_duplicates, packing, quality_model, quality_rules, repeated_passages, source_mix, token_files, top_k_search,
-                          url_filter)
+from reelrank.llm import (licence_scan, line_dedup, near_duplicates, packing, quality_model, quality_rules, repeated_passages, source_mix,
+                          target_resampling, token_alignment, token_files, top_k_search, url_filter)
 from reelrank.session import new_run_dir
 from reelrank.sources.tables import table_path
 
@@ -110,3 +110,20 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is repeated elsewhere, and a hash of what is left."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document correspond."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_alignment.align_tokenizers(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth that is drawn by it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return target_resampling.resample(docs, _table(spark, tables_dir, "benchmark").select("text"))
+
+
+def scan_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licence_scan.scan_licences(_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -7,12 +7,15 @@ changes exactly A-Z.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+# In lower-cased text: runs of ASCII letters, ASCII digits and all characters beyond ASCII.
+ALPHANUMERIC_WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 # Bytes of text whose words are held as Python objects at one time.
 SLICE_BYTES = 4 << 20
 
