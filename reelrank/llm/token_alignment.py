@@ -19,9 +19,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,7 @@ from reelrank.session import new_run_dir
 
 # Bytes of text whose tokens are counted together.
 BLOCK_BYTES = 8 << 20
+PIECES_JOINED = 1000
 OTHER_SPACE = SPACE.replace(r"\r ", r"\r")
 # A space after a visible character starts a new piece, unless only white space follows.
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:[{OTHER_SPACE}][{SPACE}]*[^{SPACE}]*)*(?:[{SPACE}]+\\Z)?|[{SPACE}]+")
@@ -57,7 +57,7 @@ def byte_level_characters() -> dict[str, int]:
 
 
 class TokenAligner:
-    """Groups of byte-level tokens (a) and sentence pieces (b) that cover the same bytes."""
+    """Finds the byte-level tokens (a) and sentence pieces (b) that cover the same bytes."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -67,58 +67,36 @@ class TokenAligner:
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
-        byte_of = byte_level_characters()
-        self.bytes_a = {i: bytes(map(byte_of.__getitem__, entry)) if all(c in byte_of for c in entry) else entry.encode()
-                        for entry, i in self.a.get_vocab().items()}
+        byte_of, entries = byte_level_characters(), self.a.get_vocab()
+        self.bytes_a = [b""] * (max(entries.values()) + 1)
+        for entry, i in entries.items():
+            self.bytes_a[i] = bytes(map(byte_of.__getitem__, entry)) if all(c in byte_of for c in entry) else entry.encode()
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
-
-    def groups(self, texts: list[str]) -> Iterator[list[tuple[list[int], list[int]]] | None]:
-        """The groups of every text, which must start with a space; None if the tokens don't spell it."""
-        found_a = self.a.encode_batch(texts, add_special_tokens=False)
-        found_b = self.b.encode([text[1:] for text in texts], return_type="proto", num_threads=1)  # it puts the space back
-        for text, a, b in zip(texts, found_a, found_b):
-            data, ids_a, tokens_b = text.encode(), a.ids, b.pieces
-            ids_b = [token.id for token in tokens_b]
-            own_a, own_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-            if b"".join(own_a) != data or b"".join(own_b) != data:
-                yield None
-                continue
-            ends_a = [end for _, end in a.offsets]
-            if len(data) != len(text):  # spans of a count characters
-                at = [0, *accumulate(len(c.encode()) for c in text)]
-                ends_a = [at[end] for end in ends_a]
-            yield _cut(ids_a, _refined(ends_a, own_a), ids_b, _refined([token.end + 1 for token in tokens_b], own_b))
-
-
-def _refined(ends: list[int], tokens: list[bytes]) -> list[int]:
-    """Where tokens end; spans that don't move on lie in one character, and the tokens' bytes decide."""
-    if all(map(int.__lt__, ends, ends[1:])):
-        return ends
-    return list(accumulate(map(len, tokens)))
-
-
-def _cut(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> list[tuple[list[int], list[int]]]:
-    both = set(ends_a).intersection(ends_b)
-    if len(both) == 1:
-        return [(ids_a, ids_b)]
-    cuts_a = [0, *(i for i, end in enumerate(ends_a, 1) if end in both)]
-    cuts_b = [0, *(i for i, end in enumerate(ends_b, 1) if end in both)]
-    return [(ids_a[i:j], ids_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-
-
-def links(groups: list[tuple[list[int], list[int]]]) -> Counter:
-    """How often each pair of ids (a << 32 | b) is linked; repeated ids in a group are multiplied, not listed."""
-    counts = Counter()
-    for ids_a, ids_b in groups:
-        if len(ids_a) == len(ids_b) == 1:
-            counts[ids_a[0] << 32 | ids_b[0]] += 1
-            continue
-        own_b = Counter(ids_b).items()
-        for a, n_a in Counter(ids_a).items():
-            for b, n_b in own_b:
-                counts[a << 32 | b] += n_a * n_b
-    return counts
+        self.length_a, self.length_b = (np.array([len(token) for token in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        digits = [b"%d" % i for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.digits = np.array(digits, f"S{len(digits[-1]) + 1}").view(np.uint8).reshape(len(digits), -1)
+
+    def encode(self, text: str) -> tuple[np.ndarray, ...] | None:
+        """ids and byte ends of the tokens of a and of b; None if they don't spell the text, which must start with a space."""
+        data = text.encode()
+        a = self.a.encode(text, add_special_tokens=False)
+        b = self.b.encode(text[1:], return_type="proto").pieces  # it puts the space back
+        ids_a, ids_b = a.ids, [token.id for token in b]
+        if b"".join(map(self.bytes_a.__getitem__, ids_a)) != data or b"".join(map(self.bytes_b.__getitem__, ids_b)) != data:
+            return None
+        ids_a, ids_b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
+        ends_a = np.array([end for _, end in a.offsets], np.int64)
+        if len(data) != len(text):  # the spans of a count characters
+            characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            ends_a = np.cumsum(1 + (characters > 0x7F) + (characters > 0x7FF) + (characters > 0xFFFF))[ends_a - 1]
+        ends_b = np.array([token.end + 1 for token in b], np.int64)
+        return ids_a, _refined(ends_a, self.length_a[ids_a]), ids_b, _refined(ends_b, self.length_b[ids_b])
+
+
+def _refined(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where tokens end.  Spans that don't move on lie in one character; there the lengths of the tokens' bytes decide."""
+    return ends if (np.diff(ends) > 0).all() else np.cumsum(lengths)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -127,47 +105,109 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
+def _first(sizes: np.ndarray) -> np.ndarray:
+    """Where each of several stretches starts that lie one after another."""
+    return np.cumsum(sizes) - sizes
+
+
+@dataclass
+class AlignedPieces:
+    """Pieces of text with their groups."""
+
+    spelled: list[bytes]  # the ids of all groups: a1,a2|b1;a3|b2,b3;
+    sizes: np.ndarray  # for every piece: tokens of a, tokens of b, groups, links
+    n_pairs: np.ndarray  # for every piece, how many of the pairs below are its own
+    pairs: np.ndarray  # a << 32 | b
+    times: np.ndarray  # how often the pair is linked in a group
+
+
+def align_pieces(pieces: list[str], aligner: TokenAligner) -> AlignedPieces | None:
+    """Align pieces that lie one after another; None if some tokenizer doesn't spell them."""
+    encoded = aligner.encode("".join(pieces))
+    if encoded is None:
+        return None
+    ids_a, ends_a, ids_b, ends_b = encoded
+    cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+    n_a, n_b = np.bincount(group_a), np.bincount(group_b)
+    piece = np.searchsorted(np.cumsum([len(piece.encode()) for piece in pieces]), cuts)  # of every group
+
+    # Ids that a group repeats are counted first, so its links are multiplied and not listed.
+    kinds_a, times_a = np.unique(group_a << 32 | ids_a, return_counts=True)
+    kinds_b, times_b = np.unique(group_b << 32 | ids_b, return_counts=True)
+    own_b = np.bincount(kinds_b >> 32)
+    partners = own_b[kinds_a >> 32]
+    partner = _ranges(_first(own_b)[kinds_a >> 32], partners)
+    pairs = np.repeat(kinds_a, partners) << 32 | kinds_b[partner] & 0xFFFFFFFF
+
+    # A group is spelled as the ids of a, then those of b.
+    at_a, at_b = np.arange(len(ids_a)) + _first(n_b)[group_a], np.arange(len(ids_b)) + np.cumsum(n_a)[group_b]
+    text = np.empty((len(ids_a) + len(ids_b), aligner.digits.shape[1]), np.uint8)
+    text[at_a], text[at_b] = aligner.digits[ids_a], aligner.digits[ids_b]
+    text[:, -1] = ord(",")
+    text[np.cumsum(n_a + n_b) - 1, -1] = ord(";")
+    text[np.cumsum(n_a + n_b) - n_b - 1, -1] = ord("|")
+    last = np.cumsum(np.bincount(piece, n_a + n_b)).astype(np.int64) - 1  # token of every piece
+    stops = np.cumsum(np.count_nonzero(text, axis=1))[last].tolist()
+    spelled = text[text != 0].tobytes()
+    sizes = np.stack([np.bincount(piece, n) for n in (n_a, n_b, np.ones(len(cuts)), n_a * n_b)], axis=1).astype(np.int64)
+    return AlignedPieces([spelled[start:stop] for start, stop in zip([0, *stops], stops)], sizes,
+                         np.bincount(piece[kinds_a >> 32], partners).astype(np.int64), pairs,
+                         np.repeat(times_a, partners) * times_b[partner])
+
+
+def align_distinct(pieces: list[str], aligner: TokenAligner) -> tuple[AlignedPieces, np.ndarray]:
+    """All ``pieces``, aligned many at a time, and the number of each in the result; -1 if it isn't spelled."""
+    runs, run = [], []
+    for number, piece in enumerate(pieces):
+        run.append(number)
+        if len(run) == PIECES_JOINED or piece[-1].isspace():  # white space at the end would join the next piece
+            runs.append(run)
+            run = []
+    runs.append(run)
+    done, numbers = [], []
+    while runs:
+        run = runs.pop()
+        found = align_pieces([pieces[number] for number in run], aligner) if run else None
+        if found:
+            done.append(found)
+            numbers += run
+        elif len(run) > 1:
+            runs += [run[:len(run) // 2], run[len(run) // 2:]]
+    place = np.full(len(pieces), -1)
+    place[numbers] = np.arange(len(numbers))
+    none = np.empty(0, np.int64)
+    return AlignedPieces([text for part in done for text in part.spelled], np.concatenate([np.empty((0, 4), np.int64), *(part.sizes for part in done)]),
+                         *(np.concatenate([none, *(getattr(part, name) for part in done)]) for name in ("n_pairs", "pairs", "times"))), place
+
+
 def align_block(texts: list[str], aligner: TokenAligner) -> dict[str, list]:
     """The columns of BLOCK_SCHEMA for some texts, without block and doc_id."""
     found = [PIECES.findall(" " + text) if text else [] for text in texts]
     numbers = {piece: number for number, piece in enumerate(set().union(*found))}
-    spelled, sizes, keys, times = [], np.zeros((len(numbers), 4), np.int64), [], []
-    n_pairs = np.zeros(len(numbers), np.int64)
-    for number, groups in enumerate(aligner.groups(list(numbers))):
-        if groups is None:
-            spelled.append(None)
-            continue
-        spelled.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups))
-        linked = links(groups)
-        sizes[number] = (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), sum(linked.values()))
-        n_pairs[number] = len(linked)
-        keys += linked
-        times += linked.values()
-
-    ids = [np.array([numbers[piece] for piece in own], np.int64) for own in found]
-    hashes = []
-    for doc, own in enumerate(ids):
-        parts = [spelled[number] for number in own]
-        if not parts or None in parts:
-            ids[doc] = own[:0]
-            hashes.append("")
+    aligned, place = align_distinct(list(numbers), aligner)
+    ids, hashes = [], []
+    for own in found:
+        own = place[[numbers[piece] for piece in own]] if own else place[:0]
+        if len(own) and own.min() >= 0:
+            hashes.append(hashlib.sha256(b"".join([aligned.spelled[i] for i in own])[:-1]).hexdigest())
+            ids.append(own)
         else:
-            hashes.append(hashlib.sha256(";".join(parts).encode()).hexdigest())
-    doc = np.repeat(np.arange(len(texts)), [len(own) for own in ids])
-    piece = np.concatenate([np.empty(0, np.int64), *ids])
+            hashes.append("")
+            ids.append(own[:0])
+    doc, piece = np.repeat(np.arange(len(texts)), [len(own) for own in ids]), np.concatenate([place[:0], *ids])
     totals = np.zeros((len(texts), 4), np.int64)
-    np.add.at(totals, doc, sizes[piece])
+    np.add.at(totals, doc, aligned.sizes[piece])
 
     # The block's pairs, and for every document which of them it has and how often.
-    pairs, pair = np.unique(np.array(keys, np.int64), return_inverse=True)
-    at = _ranges((np.cumsum(n_pairs) - n_pairs)[piece], n_pairs[piece])
-    own, place = np.unique(np.repeat(doc, n_pairs[piece]) * max(1, len(pairs)) + pair[at], return_inverse=True)
-    n_times = np.zeros(len(own), np.int64)
-    np.add.at(n_times, place, np.array(times, np.int64)[at])
-    owner, own = np.divmod(own, max(1, len(pairs)))
+    pairs, pair = np.unique(aligned.pairs, return_inverse=True)
+    at = _ranges(_first(aligned.n_pairs)[piece], aligned.n_pairs[piece])
+    own, slot = np.unique(np.repeat(doc, aligned.n_pairs[piece]) * max(1, len(pairs)) + pair[at], return_inverse=True)
+    owner, own_pair = np.divmod(own, max(1, len(pairs)))
     return dict(zip(("n_a", "n_b", "n_groups", "n_links"), totals.T)) | {
-        "groups_sha256": hashes, "n_pairs": np.bincount(owner, minlength=len(texts)), "pair": own, "times": n_times,
-        "a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": np.bincount(own, minlength=len(pairs))}
+        "groups_sha256": hashes, "n_pairs": np.bincount(owner, minlength=len(texts)), "pair": own_pair,
+        "times": np.bincount(slot, aligned.times[at], len(own)).astype(np.int64),
+        "a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": np.bincount(own_pair, minlength=len(pairs))}
 
 
 def _row(columns: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
