@@ -73,8 +73,8 @@ def parse_rating_lines(log: DataFrame) -> DataFrame:
         error.alias("error"))
 
 
-def _keep_valid(log: DataFrame, on_invalid: Column | None = None) -> DataFrame:
-    """(seq, user_id, movie_id, rating) of the valid lines, each line parsed once.
+def _keep_valid(log: DataFrame, on_invalid: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(seq, user_id, movie_id, rating) and the log's columns ``keep`` of the valid lines, each line parsed once.
 
     The three fields are typed in a projection, then a generator keeps the
     valid rows: exploding a one-element array (empty for invalid lines).  A
@@ -84,16 +84,16 @@ def _keep_valid(log: DataFrame, on_invalid: Column | None = None) -> DataFrame:
     to fail the job).
     """
     user_id, movie_id, rating, _ = _typed_fields()
-    typed = _with_fields(log, ["seq", "value"]).select(
-        "seq", "value", user_id.alias("user_id"), movie_id.alias("movie_id"), rating.alias("rating"))
+    typed = _with_fields(log, ["seq", "value", *keep]).select(
+        "seq", "value", *keep, user_id.alias("user_id"), movie_id.alias("movie_id"), rating.alias("rating"))
     valid = (F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
              & F.col("rating").isNotNull())
     event = F.array(F.struct("user_id", "movie_id", "rating"))
     kept = F.when(valid, event)
     if on_invalid is not None:
         kept = kept.otherwise(on_invalid)
-    return (typed.select("seq", F.explode(kept).alias("_event"))
-                 .select("seq", "_event.user_id", "_event.movie_id", "_event.rating"))
+    return (typed.select("seq", *keep, F.explode(kept).alias("_event"))
+                 .select("seq", "_event.user_id", "_event.movie_id", "_event.rating", *keep))
 
 
 def flagged_ratings(log: DataFrame) -> DataFrame:
@@ -107,21 +107,21 @@ def flagged_ratings(log: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(["seq"])
 
 
-def rating_events(log: DataFrame) -> DataFrame:
+def rating_events(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The events of ``log``: valid lines, one per distinct seq.
 
-    Columns seq, user_id, movie_id, rating.
+    Columns seq, user_id, movie_id, rating, and those named in ``keep``.
     """
-    return _keep_valid(log).dropDuplicates(["seq"])
+    return _keep_valid(log, keep=keep).dropDuplicates(["seq"])
 
 
-def valid_rating_rows(log: DataFrame) -> DataFrame:
-    """Valid parsed rows *without* de-duplication by seq.
+def valid_rating_rows(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid parsed rows *without* de-duplication by seq, with the columns named in ``keep``.
 
     Aggregations that are insensitive to exact copies (latest per pair,
     distinct sets, presence tests) use this to skip the shuffle on seq.
     """
-    return _keep_valid(log)
+    return _keep_valid(log, keep=keep)
 
 
 def strict_ratings(log: DataFrame) -> DataFrame:
@@ -163,6 +163,22 @@ def quarantined_lines(log: DataFrame) -> DataFrame:
     return bad.dropDuplicates(["seq"])
 
 
+def store_parsed(log: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse ``log`` once into a table at ``path``; return (valid rows, quarantined lines) read from it.
+
+    Jobs that need both would otherwise scan and parse the whole log twice.
+    Valid rows are seq, user_id, movie_id and rating, repeats included; of the
+    raw line only malformed ones are stored.  Quarantined lines have the log's
+    columns, one row per distinct seq.
+    """
+    line = F.when(~F.col("valid"), F.struct(*log.columns)).alias("line")
+    parsed = parse_rating_lines(log).select("seq", "user_id", "movie_id", "rating", line, "valid")
+    parsed.write.partitionBy("valid").parquet(path)
+    stored = log.sparkSession.read.schema(parsed.schema).parquet(path)
+    return (stored.where("valid").select("seq", "user_id", "movie_id", "rating"),
+            stored.where("NOT valid").select("line.*").dropDuplicates(["seq"]))
+
+
 # Repeated stream positions shipped to every task to pick their rows out of
 # the log; past this many the whole log is aggregated by position instead.
 MAX_BROADCAST_REPLAYS = 1_000_000

@@ -8,7 +8,6 @@ a cluster operator names one shared location for both.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -74,40 +73,31 @@ def join_path(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so that local helpers can stat the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """(file system, path) as Spark itself resolves ``path``: without a scheme, on the default file system."""
+    jvm = spark.sparkContext._jvm
+    resolved = jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), resolved
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, resolved = _file_system(spark, path)
+    return bool(files.exists(resolved))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system for any scheme."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    files, resolved = _file_system(spark, path)
+    return bool(files.exists(resolved)) and bool(files.getFileStatus(resolved).isFile())
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, empty when it does not exist."""
-    if is_local(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
+    files, resolved = _file_system(spark, path)
+    if not files.exists(resolved):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+    return sorted(str(entry.getPath().getName()) for entry in files.listStatus(resolved))
 
 
 def cut_lineage(df):

@@ -7,12 +7,10 @@ reads only those columns and downstream code sees stable types.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.session import is_local, join_path, local_path
+from reelrank.session import is_file, join_path
 
 # Column types of the stored tables, in the order the jobs use them.
 RATING_LOG_COLUMNS = {"seq": "bigint", "value": "string",
@@ -69,14 +67,14 @@ def report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_requests")
 
 
-def stream_source(path: str) -> tuple[str, dict[str, str]]:
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """Folder and reader options for streaming the table stored at ``path``.
 
     A file stream reads folders.  A table stored as a folder is streamed as
     is; a table stored as one file is streamed from its folder, filtered to
     that file name.
     """
-    if is_local(path) and os.path.isfile(local_path(path)):
+    if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return folder, {"pathGlobFilter": name}
     return path, {}

@@ -10,7 +10,7 @@ a batch, positions follow file path, then line order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,6 +38,28 @@ def read_catalog_upload_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("body"))
 
 
+def read_landed_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog uploads from text files ``<path>/received_at=<milliseconds>/<upload_id>.txt``.
+
+    One row per file: upload_id, received_at (milliseconds since 1970-01-01
+    UTC) and body, the whole text as it is.  The file's name says when it
+    arrived, since copying a file changes its modification time.  Spark reads
+    no empty files, so these are found by name and get an empty body.  Files
+    with other names are left out.
+    """
+    file = r"received_at=([0-9]+)/([0-9]+)\.txt$"
+
+    def named(name: Column) -> list[Column]:
+        return [F.regexp_extract(name, file, 2).try_cast("bigint").alias("upload_id"),
+                F.timestamp_millis(F.regexp_extract(name, file, 1).try_cast("bigint")).alias("received_at")]
+
+    texts = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    names = spark.createDataFrame([(name,) for name in texts.inputFiles()], "name string")
+    bodies = texts.select(*named(F.col("_metadata.file_path")), F.col("value").alias("body"))
+    files = names.select(*named(F.col("name"))).where("upload_id IS NOT NULL AND received_at IS NOT NULL")
+    return files.join(bodies, ["upload_id", "received_at"], "left").select("upload_id", "received_at", F.coalesce("body", F.lit("")).alias("body"))
+
+
 def read_rating_text_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                             line_separator: str | None = None) -> DataFrame:
     """Rating lines from text files landing in ``source``, with their file split.

@@ -34,7 +34,7 @@ def read_rating_stream(spark: SparkSession, source: str,
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, options = stream_source(source)
+    folder, options = stream_source(spark, source)
     return reader.options(**options).parquet(folder)
 
 
