@@ -13,11 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # In lower-cased text: runs of ASCII letters, ASCII digits and all characters beyond ASCII.
 ALPHANUMERIC_WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 # Bytes of text whose words are held as Python objects at one time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:
@@ -64,3 +66,16 @@ def split_slice(docs: list[bytes]) -> tuple[list[list[bytes]], np.ndarray, np.nd
     words = [doc.split() for doc in docs]
     ends = np.cumsum([0, *map(len, words)])
     return words, word_hashes([w for own in words for w in own]), ends
+
+
+def lowest_hashes(df: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows whose doc_id has the lowest hash.
+
+    A bound on the hash that about twice as many rows pass keeps the others
+    from being sorted and sent to one task.
+    """
+    place = F.xxhash64("doc_id")
+    share = (2 * n + 100) / max(1, df.count())
+    if share < 1:
+        df = df.where(place < F.lit(round((share - 0.5) * 2**64)))
+    return df.orderBy(place, "doc_id").limit(n)

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.text import slices
+from reelrank.llm.text import lowest_hashes, slices
 from reelrank.llm.tokens import shared_encoder, tokenizer_json
 
 DICTIONARY_BYTES = 64 << 10
@@ -36,15 +36,19 @@ BLOCK_SCHEMA = ("dictionary string, shard int, block int, start long, doc_ids ar
                 "n_tokens array<long>, offsets array<long>, frames binary")
 
 
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """(doc_ids, ids) of some rows at a time."""
+    encoder = shared_encoder(tokenizer)
+    for batch in batches:
+        for first, texts in slices(batch.column("text")):
+            yield batch.column("doc_id").slice(first, len(texts)), encoder.encode(texts, end_id)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit, binary) of every row."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer)
-        for batch in batches:
-            for first, texts in slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(texts)), pa.array(encoder.encode(texts, end_id), pa.binary())],
-                    ["doc_id", "ids"])
+        for doc_ids, ids in _encode(batches, tokenizer, end_id):
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
@@ -52,8 +56,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """A Zstandard dictionary for id arrays; empty if there is too little text to learn from."""
     chosen = (docs.select("doc_id", "text").where("text != ''")
-                  .select("doc_id", F.substring("text", 1, 8 * SAMPLE_IDS).alias("text"))
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
+                  .select("doc_id", F.substring("text", 1, 8 * SAMPLE_IDS).alias("text")))
+    chosen = lowest_hashes(chosen, SAMPLE_DOCUMENTS)
     samples = [bytes(row.ids[:4 * SAMPLE_IDS]) for row in encode_documents(chosen, tokenizer, end_id).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -83,11 +87,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=3, **_compression(dictionary))
-        for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            keys = pa.compute.fill_null(batch.column("doc_id"), np.iinfo(np.int64).min).to_numpy()
+        for doc_ids, ids in _encode(batches, tokenizer, end_id):
+            keys = pa.compute.fill_null(doc_ids, np.iinfo(np.int64).min).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.searchsorted(cuts, keys, side="right").astype("int32")),
+                [doc_ids, pa.array(np.searchsorted(cuts, keys, side="right").astype("int32")),
                  pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([compressor.compress(x) for x in ids], pa.binary())],
                 ["doc_id", "shard", "n", "frame"])
 
@@ -113,7 +116,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         if held:
             yield row()
 
-    (encode_documents(docs, tokenizer, end_id).mapInArrow(compress, "doc_id long, shard int, n long, frame binary")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(compress, "doc_id long, shard int, n long, frame binary")
      .repartition(n_shards, "shard").sortWithinPartitions("shard", "doc_id", "frame")
      .mapInArrow(block, BLOCK_SCHEMA).write.parquet(f"{path}/blocks"))
 

@@ -3,8 +3,9 @@
 Byte-pair tokenizers cut a text into pieces before they merge anything, and no
 piece reaches from a visible character into the white space after it.  Texts
 can therefore be encoded run by run (white space and the word behind it), and
-a run that comes again is looked up.  ``tests/llm`` compares this with encoding
-whole texts.
+a run that comes again is looked up.  A word and the ASCII punctuation after it
+are never merged either, so the two are encoded apart.  ``tests/llm`` compares
+this with encoding whole texts.
 """
 
 from __future__ import annotations
@@ -19,8 +20,16 @@ import numpy as np
 # White space as Unicode defines it; Python's own class also counts U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_CACHED_RUNS = 500_000
-RUNS_JOINED = 100
+# White space before a space: there, cutting at every space would part a run.
+WIDE_SPACE = re.compile(f"[{SPACE}] ")
+# Marks where a text is cut; no UTF-8 text can hold it.
+CUT = "\ud800"
+MARKS = ".,;:!?|"
+PUNCTUATED = re.compile(f"(.*[A-Za-z])([{MARKS}]+)", re.DOTALL)
+ASCII_SPACE_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+# About 70 MB in every worker process.
+MAX_KNOWN_RUNS = 300_000
+RUNS_JOINED = 500
 
 
 def tokenizer_json(path: str) -> str:
@@ -37,43 +46,54 @@ class RunEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # special tokens spelled out in a text are text
-        self.joining = Tokenizer.from_str(tokenizer)  # here they part a text, and nothing merges across them
-        self.special = {i: token.content for i, token in self.joining.get_added_tokens_decoder().items()
+        # Nothing merges across these, so they can part many runs in one text.
+        self.special = {i: token.content for i, token in self.tokenizer.get_added_tokens_decoder().items()
                         if token.special and not (token.lstrip or token.rstrip or token.single_word)}
         self.known: dict[str, bytes] = {}
+        # Some tokenizers ignore case and white space; then fewer runs are different.
+        self.folds = self._each(["Ab\n CD"]) == self._each(["ab cd"])
 
-    def _encode_runs(self, runs: list[str]) -> list[bytes]:
-        """The ids of every run, encoded one by one."""
+    def _each(self, runs: list[str]) -> list[bytes]:
+        self.tokenizer.encode_special_tokens = True  # special tokens spelled out in a text are text
         return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
 
-    def _encode_joined(self, runs: list[str]) -> list[bytes]:
-        """The ids of every run, encoded many at a time with a special token between them."""
-        if not self.special:
-            return self._encode_runs(runs)
-        separator = next(iter(self.special.values()))
-        groups = [runs[start:start + RUNS_JOINED] for start in range(0, len(runs), RUNS_JOINED)]
-        encoded = []
-        for group, found in zip(groups, self.joining.encode_batch_fast([separator.join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            ends = (4 * np.flatnonzero(np.isin(ids, list(self.special)))).tolist()
-            if len(ends) != len(group) - 1:  # some run has a special token's text in it
-                encoded += self._encode_runs(group)
-                continue
-            data = ids.tobytes()
-            encoded += [data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], [*ends, len(data)])]
-        return encoded
+    def _joined(self, runs: list[str]) -> list[bytes]:
+        """The same as ``_each``, with many runs to a text, which takes less time."""
+        self.tokenizer.encode_special_tokens = False
+        (found,) = self.tokenizer.encode_batch_fast([next(iter(self.special.values())).join(runs)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = (4 * np.flatnonzero(np.isin(ids, list(self.special)))).tolist()
+        if len(ends) != len(runs) - 1:  # some run has a special token's text in it
+            return self._each(runs)
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], [*ends, len(data)])]
+
+    def _runs(self, doc: bytes) -> list[str]:
+        if self.folds:
+            return doc.lower().translate(ASCII_SPACE_TO_SPACE).decode("utf-8", "replace").split(" ")
+        text = doc.decode("utf-8", "replace")
+        if WIDE_SPACE.search(text):
+            return RUNS.findall(text)
+        return text.replace(" ", CUT + " ").split(CUT)
+
+    def _learn(self, runs: set[str]) -> None:
+        """Add runs that aren't known yet."""
+        parted = {run: found.groups() for run in runs if run[-1:] in MARKS and (found := PUNCTUATED.fullmatch(run))}
+        parts = [*{part for both in parted.values() for part in both}.union(runs.difference(parted)).difference(self.known)]
+        encode = self._joined if self.special else self._each
+        for start in range(0, len(parts), RUNS_JOINED):
+            some = parts[start:start + RUNS_JOINED]
+            self.known.update(zip(some, encode(some)))
+        self.known.update((run, self.known[word] + self.known[marks]) for run, (word, marks) in parted.items())
 
     def encode(self, docs: list[bytes], end_id: int) -> list[bytes]:
         """The ids of every text, followed by ``end_id``."""
-        runs = [RUNS.findall(doc.decode("utf-8", "replace")) for doc in docs]
-        if len(self.known) > MAX_CACHED_RUNS:
-            self.known.clear()
-        new = list(set().union(*runs).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            self.known.update(zip(part, self._encode_joined(part)))
-        end = np.array([end_id], "<u4").tobytes()
+        runs = [self._runs(doc) for doc in docs]
+        different = set().union(*runs)
+        if len(self.known) > MAX_KNOWN_RUNS:  # the most common runs are in every few texts
+            self.known = {run: self.known[run] for run in different.intersection(self.known)}
+        self._learn(different.difference(self.known))
+        end = array("I", [end_id]).tobytes()
         return [b"".join([*map(self.known.__getitem__, own), end]) for own in runs]
 
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENTS = (1, 4, 16)
+SEGMENTS = (1, 4, 16, 32)
 # Vectors in one block of candidates or queries.
 CANDIDATE_BLOCK, QUERY_BLOCK = 1 << 16, 1 << 14
 MIN_CANDIDATES = 256
