@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import activity, audience
+from reelrank.operators import activity, audience, overlap
 from reelrank.operators import ratings as R
+from reelrank.operators.joins import broadcast_if_small
+from reelrank.plans.evaluation import MIN_LIKED
 from reelrank.plans.ratings import RATING_EVENTS_CTE
 from reelrank.session import cut_lineage, join_path, new_run_dir
 from reelrank.sources import tables
@@ -32,6 +34,13 @@ def audience_by_period(spark: SparkSession, tables_dir: str, out_dir: str | None
     return audience.spans(audience.read_months(spark, root))
 
 
+def also_liked_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every catalogued movie, the ten others most often liked by the same users."""
+    ratings = R.latest_ratings(R.valid_rating_rows(tables.rating_log(spark, tables_dir)))
+    catalog = broadcast_if_small(tables.movie_titles(spark, tables_dir).select("movie_id"))
+    return overlap.also_liked(ratings.where(ratings["rating"] >= MIN_LIKED).join(catalog, "movie_id", "left_semi"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above.
 
@@ -56,3 +65,18 @@ numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY seen, seq
 SELECT user_id, min(seen) AS session_start, max(seen) AS session_end, count(*) AS n_events,
        count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating
 FROM numbered GROUP BY user_id, number"""
+
+ALSO_LIKED_SQL = f"""WITH {RATING_EVENTS_CTE},
+latest AS (SELECT user_id, movie_id, arg_max(rating, seq) AS rating FROM events GROUP BY user_id, movie_id),
+likes AS (SELECT user_id, movie_id FROM latest WHERE rating >= 3 AND movie_id IN (SELECT movie_id FROM movie_titles)),
+fans AS (SELECT movie_id, count(*) AS n FROM likes GROUP BY movie_id),
+shared AS (
+    SELECT x.movie_id, y.movie_id AS also_movie_id, count(*) AS n_both
+    FROM likes x JOIN likes y ON y.user_id = x.user_id AND y.movie_id <> x.movie_id GROUP BY x.movie_id, y.movie_id
+),
+measured AS (
+    SELECT s.*, s.n_both / CAST(f.n + g.n - s.n_both AS DOUBLE) AS overlap
+    FROM shared s JOIN fans f ON f.movie_id = s.movie_id JOIN fans g ON g.movie_id = s.also_movie_id
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY overlap DESC, also_movie_id) AS rank FROM measured)
+SELECT movie_id, also_movie_id, n_both, overlap, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10"""

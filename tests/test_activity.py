@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from reelrank.operators import audience
+from reelrank.operators import audience, overlap
 from reelrank.operators import ratings as R
 from reelrank.plans import activity
 from reelrank.sources import tables
@@ -90,3 +90,10 @@ def test_landed_uploads_keep_texts_as_they_are(spark, tmp_path):
     rows = read_landed_uploads(spark, str(tmp_path)).collect()
     assert {r.upload_id: r.body for r in rows} == bodies
     assert {round(r.received_at.timestamp() * 1000) - 1_700_000_000_123 for r in rows} == set(bodies)
+
+
+def test_users_with_many_likes_are_counted_in_parts(spark):
+    likes = {(u, m) for u in range(9) for m in range(-20, 60, u + 1)}
+    rows = overlap.shared_users(spark.createDataFrame(sorted(likes), "user_id int, movie_id int"), part_size=7).collect()
+    fans = {m: {u for u, own in likes if own == m} for _, m in likes}
+    assert {(r.a, r.b): r.n_both for r in rows} == {(a, b): len(fans[a] & fans[b]) for a in fans for b in fans if a < b and fans[a] & fans[b]}
