@@ -33,7 +33,7 @@ def groups_of(text, a, b, bytes_a):
         return []
     data = (" " + text).encode()
     sides = []
-    for ids, spell in ((a.encode(" " + text, add_special_tokens=False).ids, bytes_a), (b.encode(text), T_pieces(b))):
+    for ids, spell in ((a.encode(" " + text, add_special_tokens=False).ids, bytes_a), (b.encode(text), bytes_of_pieces(b))):
         joined, ends = b"", {}
         for at, i in enumerate(ids):
             joined += spell[i]
@@ -46,7 +46,7 @@ def groups_of(text, a, b, bytes_a):
     return [(ids_a[ends_a.get(x, 0):ends_a[y]], ids_b[ends_b.get(x, 0):ends_b[y]]) for x, y in zip([0, *cuts], cuts)]
 
 
-def T_pieces(b):
+def bytes_of_pieces(b):
     return [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i in range(b.get_piece_size()) for p in [b.id_to_piece(i)]]
 
 
