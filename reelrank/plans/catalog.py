@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators import candidates as C
 from reelrank.operators import catalog as K
 from reelrank.operators import ratings as R
+from reelrank.operators.duplicates import duplicate_movies
 from reelrank.plans.ratings import RATING_EVENTS_CTE
 from reelrank.session import join_path, new_run_dir
 from reelrank.sources import snapshots, tables
@@ -65,6 +66,11 @@ def off_catalog_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.off_catalog_rated_movies(events, tables.movie_titles(spark, tables_dir))
 
 
+def duplicate_catalog_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies catalogued under several ids, with the lowest id of each group."""
+    return duplicate_movies(tables.movie_titles(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above.
 
