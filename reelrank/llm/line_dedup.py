@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.components import stored
 from reelrank.llm.text import slices
+from reelrank.operators.components import stored
 from reelrank.session import new_run_dir
 
 MIN_CHARS = 20

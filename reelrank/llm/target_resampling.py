@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.components import stored
 from reelrank.llm.text import ALPHANUMERIC_WORDS, slices
+from reelrank.operators.components import stored
 from reelrank.session import new_run_dir
 
 N_BUCKETS = 10_000

@@ -28,9 +28,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.components import stored
 from reelrank.llm.text import slices
 from reelrank.llm.tokens import SPACE, tokenizer_json
+from reelrank.operators.components import stored
 from reelrank.session import new_run_dir
 
 # Bytes of text whose tokens are counted together.
