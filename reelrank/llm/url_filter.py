@@ -11,6 +11,10 @@ so that URLs are judged in the scan, without a join.
 All steps are DataFrame expressions.  The corpus keys are filtered by level 1
 before they are shuffled, so the shuffle carries listed keys and the few false
 positives only.
+
+The filters travel to every task, and every shape of rule (host labels, path
+length) adds an expression to the scan.  Rule sets beyond either bound are
+looked up with a join of the distinct URLs' keys instead, with the same result.
 """
 
 from __future__ import annotations
@@ -23,9 +27,12 @@ from pyspark.sql import functions as F
 from reelrank.session import cut_lineage
 
 BITS_PER_KEY = 12
+# The first level meets every key of the corpus; with this many bits it lets three of a million through.
+FIRST_BITS_PER_KEY = 64
 HASHES = 5
-# The filters travel to every task: 2**28 bits (32 MB) hold 22 million rules.
-MAX_FILTER_BITS = 1 << 28
+MAX_FILTER_BITS = 1 << 28  # 32 MB
+MAX_RULES = MAX_FILTER_BITS // BITS_PER_KEY
+MAX_SHAPES = 16
 MAX_LEVELS = 30
 MAX_URL_LENGTH = 1 << 30
 
@@ -58,18 +65,14 @@ class BloomLevel:
 
     def __init__(self, keys: DataFrame, level: int, n_keys: int):
         self.level = level
-        self.bits = 64 * math.ceil(max(1, n_keys) * BITS_PER_KEY / 64)
-        if self.bits > MAX_FILTER_BITS:
-            raise ValueError(f"{n_keys} keys exceed the filter bound of {MAX_FILTER_BITS} bits")
+        wanted = max(1, n_keys) * (FIRST_BITS_PER_KEY if level == 1 else BITS_PER_KEY)
+        self.bits = 64 * math.ceil(min(wanted, MAX_FILTER_BITS) / 64)
         position = F.explode(F.array(*_positions(F.col("key"), level, self.bits)))
-        words = (keys.select(position.alias("at"))
-                     .groupBy(F.floor(F.col("at") / 64).alias("word"))
-                     .agg(F.bit_or(F.expr("shiftleft(1L, CAST(at % 64 AS INT))")).alias("set")))
-        filled = words.agg(F.map_from_entries(F.collect_list(F.struct("word", "set"))).alias("m"))
-        slots = F.sequence(F.lit(0).cast("long"), F.lit(self.bits // 64 - 1).cast("long"))
-        table = filled.select(F.transform(
-            slots, lambda w: F.coalesce(F.try_element_at(F.col("m"), w), F.lit(0).cast("long"))).alias("words"))
-        self.words = cut_lineage(table)
+        filled = keys.select(position.alias("at")).select(
+            F.floor(F.col("at") / 64).alias("word"), F.expr("shiftleft(1L, CAST(at % 64 AS INT))").alias("bit"))
+        empty = keys.sparkSession.range(self.bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bit"))
+        words = filled.unionByName(empty).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+        self.words = cut_lineage(words.agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("w")).select(F.col("w.bits").alias("words")))
 
     def may_contain(self, key: Column) -> Column:
         words = self.words.scalar()
@@ -130,24 +133,45 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     located = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     located = located.fillna("", ["host", "path"])
     # Only the shapes that occur among the rules can match: so many host labels, so long a path.
-    shapes = rules.select(F.size(F.split("host", r"\.")).alias("labels"),
-                          F.length("path").alias("length")).distinct().collect()
-    if not shapes:
-        return located.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-
-    # With the verdict in the key, the cascade also tells which kind of rule it is.
-    keys = [F.when(F.col("host") != "",
-                   F.concat(F.lit(f"{verdict} "), F.substring_index("host", ".", -shape.labels),
-                            F.substring("path", 1, shape.length)))
-            for shape in sorted(shapes) for verdict in ("allow", "block")]
-    listed = rules.select(F.concat("verdict", F.lit(" "), "host", "path").alias("key"))
-    cascade = FilterCascade(listed, located.select(F.explode(F.array(*keys)).alias("key")))
-
-    # Longest key first; "block" sorts after "allow" and wins between equal rules.
-    fitting = [F.when(cascade.contains(key), F.struct(F.length(key).alias("length"), key.alias("key")))
-               for key in keys]
-    best = F.greatest(*fitting)["key"]
-    return located.withColumns({
-        "rule": F.substring(best, 7, MAX_URL_LENGTH),
-        "verdict": F.coalesce(F.substring(best, 1, 5), F.lit(default)),
+    shapes = rules.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct()
+    if shapes.count() > MAX_SHAPES or rules.distinct().count() > MAX_RULES:
+        judged = located.join(_best_by_join(located, rules), ["host", "path"], "left")
+    else:
+        judged = located.withColumn("rule", _best_by_cascade(located, rules, shapes))
+    return judged.withColumns({
+        "rule": F.substring("rule", 7, MAX_URL_LENGTH),
+        "verdict": F.coalesce(F.substring("rule", 1, 5), F.lit(default)),
     })
+
+
+def _key(verdict: str | Column, host: str | Column, path: str | Column) -> Column:
+    """With the verdict in front, a listed key also tells which kind of rule it is.
+
+    "block" sorts after "allow" and so wins between equal rules.
+    """
+    return F.concat(verdict, F.lit(" "), host, path)
+
+
+def _best_by_cascade(located: DataFrame, rules: DataFrame, shapes: DataFrame) -> Column:
+    """The key of the longest rule that fits, looked up in the scan."""
+    keys = [F.when(F.col("host") != "", _key(F.lit(verdict), F.substring_index("host", ".", -shape.labels), F.substring("path", 1, shape.length)))
+            for shape in sorted(shapes.collect()) for verdict in ("allow", "block")]
+    if not keys:
+        return F.lit(None).cast("string")
+    listed = rules.select(_key("verdict", "host", "path").alias("key"))
+    cascade = FilterCascade(listed, located.select(F.explode(F.array(*keys)).alias("key")))
+    fitting = [F.when(cascade.contains(key), F.struct(F.length(key).alias("length"), key.alias("key"))) for key in keys]
+    return F.greatest(*fitting)["key"]
+
+
+def _best_by_join(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """host, path and the key of the longest rule that fits (rule), for the distinct URLs that have one."""
+    parents = F.expr(r"transform(sequence(1, size(split(host, '\\.'))), n -> substring_index(host, '.', -n))")
+    urls = located.where("host != ''").select("host", "path").distinct().select("host", "path", F.explode(parents).alias("parent"))
+    rules = rules.select(F.col("host").alias("parent"), F.col("path").alias("start"), "verdict").distinct()
+    lengths = rules.select("parent", F.length("start").alias("length")).distinct()
+    starts = urls.join(lengths, "parent").where(F.col("length") <= F.length("path")).withColumn("start", F.expr("substring(path, 1, length)"))
+    key = _key("verdict", "parent", "start")
+    return (starts.join(rules, ["parent", "start"]).groupBy("host", "path")
+                  .agg(F.max(F.struct(F.length(key).alias("length"), key.alias("key"))).alias("best"))
+                  .select("host", "path", F.col("best.key").alias("rule")))
