@@ -16,9 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.session import cut_lineage
+
 # Without target weights, a source's weight is its text length to this power:
 # large sources are toned down, small ones repeated.
 TEMPER = 0.7
+# Characters of text that one task of the final shuffle gets at most, on average.
+TASK_LENGTH = 128 << 20
 
 
 def poisson_inverse(u: np.ndarray, rate: float) -> np.ndarray:
@@ -34,13 +38,14 @@ def poisson_inverse(u: np.ndarray, rate: float) -> np.ndarray:
 
 
 def source_rates(docs: DataFrame, weights: DataFrame | None = None, size: float = 1.0) -> DataFrame:
-    """Mean repetition rate of every source (columns source and rate).
+    """Mean repetition rate of every source, and its text length (columns source, rate and length).
 
     ``weights`` has one row per source with its target weight; sources missing
     there, or with a null or negative weight, get weight 0.  ``size`` is the
     length of the mix relative to the corpus.
     """
     lengths = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("length"))
+    lengths = cut_lineage(lengths)
     if weights is None:
         weighed = lengths.withColumn("weight", F.pow("length", F.lit(TEMPER)))
     else:
@@ -50,7 +55,7 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, size: float
     total = weighed.agg(F.sum("length").alias("length"), F.sum(F.when(F.col("length") > 0, F.col("weight"))).alias("weight")).first()
     share = F.col("weight") / F.lit(float(total.weight or 1.0))
     rate = F.lit(size) * share * F.lit(float(total.length or 0)) / F.col("length")
-    return weighed.select("source", F.when(F.col("length") > 0, rate).otherwise(F.lit(0.0)).cast("double").alias("rate"))
+    return weighed.select("source", F.when(F.col("length") > 0, rate).otherwise(F.lit(0.0)).cast("double").alias("rate"), "length")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, *, size: float = 1.0, seed: int = 0) -> DataFrame:
@@ -70,7 +75,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, *, size: floa
         return pd.Series(counts)
 
     docs = docs.drop("rate", "copy")
-    rates = source_rates(docs, weights, size).select(F.col("source").alias("_source"), "rate")
+    rates = source_rates(docs, weights, size)
+    n_tasks = math.ceil((rates.agg(F.sum(F.col("rate") * F.col("length"))).first()[0] or 0) / TASK_LENGTH)
+    rates = rates.select(F.col("source").alias("_source"), "rate")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     u = (F.shiftrightunsigned("_draw", 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     copies = (docs.withColumn("_draw", draw)
@@ -79,5 +86,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, *, size: floa
                   .where("_count > 0")
                   .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_count") - 1))))
     place = F.xxhash64(F.lit(seed + 1), "_draw", "copy")
-    return (copies.withColumn("_place", place).drop("_draw", "_count")
-                  .repartition("_place").sortWithinPartitions("_place").drop("_place"))
+    placed = copies.withColumn("_place", place).drop("_draw", "_count")
+    # The session's number of partitions is kept unless the text is too long for it.
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.repartition(n_tasks, "_place") if n_tasks > usual else placed.repartition("_place")
+    return placed.sortWithinPartitions("_place").drop("_place")
