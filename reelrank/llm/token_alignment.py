@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.text import slices
-from reelrank.llm.tokens import SPACE, tokenizer_json
+from reelrank.llm.tokens import SPACE, byte_level_characters, tokenizer_json
 from reelrank.operators.components import stored
 from reelrank.session import new_run_dir
 
@@ -46,16 +46,6 @@ BLOCK_SCHEMA = ("block long, doc_id array<long>, n_a array<long>, n_b array<long
 RESULT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
-def byte_level_characters() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for the characters from U+0100 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class TokenAligner:
     """Finds the byte-level tokens (a) and sentence pieces (b) that cover the same bytes."""
 
