@@ -9,12 +9,12 @@ so unrelated documents with a common passage hardly ever meet.
 * Under the first order, every prefix shingle gathers the nodes that hold it.
   One node of the gathering, the pivot, is paired with all others, which takes
   as many pairs as there are nodes, however large the group.
-* A pair must be close enough in size and share enough of both prefixes, first
-  under the first order, then under the others; what is left is verified on
-  the whole texts.
+* A pair must be close enough in size and share enough of both prefixes under
+  every order.  Only the texts of pairs that pass all of these filters are
+  brought together and verified.
 * Pairs that pass join their nodes' components.  Gatherings that lie in one
   component are done; the others lose their pivots, which have met everyone,
-  and go on with more of them.  At the end, every two nodes of a gathering
+  and go on with more of them, drawn by hash.  At the end, every two nodes of a gathering
   were compared or are connected, so no link between components is missed.
 """
 
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.text import mix, slices, split_slice, window_hashes
@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 ORDERS = 3
 SKETCH = 1 << 16
+# How many times more pivots a gathering gets in each turn; in the end all of its nodes are pivots.
+MORE_PIVOTS = 64
 # Node ids are sent to every task up to this number (8 MB); beyond it, texts are shuffled.
 MAX_SENT_IDS = 500_000
 # Sets of these sizes share so many shingles if they are similar, and the first of them comes early enough in both.
@@ -114,26 +116,39 @@ def _shared_enough(x: np.ndarray, y: np.ndarray, n_x: int, n_y: int) -> bool:
     return len(np.intersect1d(x, y, assume_unique=True)) >= max(1, overlap - behind)
 
 
+def other_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """doc_id, n_shingles and the prefixes under all orders but the first."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in slices(batch.column("text")):
+                sets = shingle_sets(texts)
+                prefixes = [[_signed(prefix(s, counts, order)) for order in range(1, ORDERS)] for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array(prefixes, pa.list_(pa.list_(pa.int64())))], ["doc_id", "n_shingles", "prefixes"])
+
+    return docs.mapInArrow(read, "doc_id long, n_shingles long, prefixes array<array<long>>")
+
+
 def candidate_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) that share enough under the first order."""
+    """Those of ``pairs`` (a, b) that share enough of each of their ``prefixes``."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = [[value.values.to_numpy() for value in batch.column(n)] for n in ("x", "y")]
-            sizes = [batch.column(n).to_pylist() for n in ("n_x", "n_y")]
-            kept = pa.array([i for i, row in enumerate(zip(*arrays, *sizes)) if _shared_enough(*row)], pa.int64())
+            x, y = ([[own.values.to_numpy() for own in row] for row in batch.column(n)] for n in ("x", "y"))
+            sizes = zip(*(batch.column(n).to_pylist() for n in ("n_x", "n_y")))
+            kept = pa.array([i for i, (own, other, size) in enumerate(zip(x, y, sizes))
+                             if all(_shared_enough(*both, *size) for both in zip(own, other))], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(c).take(kept) for c in ("a", "b")], ["a", "b"])
 
-    x = sets.select(F.col("doc_id").alias("a"), F.col("prefix").alias("x"), F.col("n_shingles").alias("n_x"))
-    y = sets.select(F.col("doc_id").alias("b"), F.col("prefix").alias("y"), F.col("n_shingles").alias("n_y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", "n_x", "n_y").mapInArrow(check, "a long, b long")
+    x = sets.select(F.col("doc_id").alias("a"), F.col("prefixes").alias("x"), F.col("n_shingles").alias("n_x"))
+    y = sets.select(F.col("doc_id").alias("b"), F.col("prefixes").alias("y"), F.col("n_shingles").alias("n_y"))
+    kept = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", "n_x", "n_y").mapInArrow(check, "a long, b long")
+    return kept.distinct()  # rows that share a doc_id repeat their pairs
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts pass the other orders' filters and are similar enough."""
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts are similar enough."""
     def similar(x: np.ndarray, y: np.ndarray) -> bool:
-        for order in range(1, ORDERS):
-            if not _shared_enough(prefix(x, counts, order), prefix(y, counts, order), len(x), len(y)):
-                return False
         both = len(np.intersect1d(x, y, assume_unique=True))
         return 100 * both >= MIN_PERCENT * (len(x) + len(y) - both)
 
@@ -198,15 +213,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             labelled = gathered.withColumn("component", F.col("node"))
         else:
             labelled = _with_component(gathered, components)
-        turn_of = F.row_number().over(Window.partitionBy("shingle").orderBy("node"))
-        pivots = (labelled.groupBy("shingle").agg(F.min(F.struct("node", "size", "place", "component")).alias("pivot")) if n_pivots == 1 else
-                  labelled.withColumn("turn", turn_of).where(F.col("turn") <= n_pivots)
-                          .select("shingle", F.struct("node", "size", "place", "component").alias("pivot")))
+        pivot = F.struct("node", "size", "place", "component")
+        pivots = (labelled.groupBy("shingle").agg(F.min(pivot).alias("pivot")) if turn == 1 else
+                  labelled.where(F.expr(f"pmod(xxhash64(node, shingle), {1 << 30}) * n < {n_pivots << 30}")).select("shingle", pivot.alias("pivot")))
         pivots = stored(pivots, f"{folder}/pivots-{turn}")
-        apart = labelled.join(pivots, "shingle").where("node > pivot.node AND component != pivot.component").where(MAY_BE_SIMILAR)
-        pairs = stored(apart.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct(), f"{folder}/pairs-{turn}")
-        pairs = stored(candidate_pairs(pairs, _among(named, _ends(pairs))), f"{folder}/candidates-{turn}")
-        found = stored(similar_pairs(pairs, _among(docs, _ends(pairs)), counts), f"{folder}/links-{turn}")
+        apart = labelled.join(pivots, "shingle").where("component != pivot.component").where(MAY_BE_SIMILAR)
+        pairs = stored(apart.select(F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b")).distinct(), f"{folder}/pairs-{turn}")
+        first = _among(named, _ends(pairs)).withColumn("prefixes", F.array("prefix"))
+        pairs = stored(candidate_pairs(pairs, first), f"{folder}/close-{turn}")
+        others = stored(other_prefixes(_among(docs, _ends(pairs)), counts), f"{folder}/prefixes-{turn}")
+        pairs = stored(candidate_pairs(pairs, others), f"{folder}/candidates-{turn}")
+        found = stored(similar_pairs(pairs, _among(docs, _ends(pairs))), f"{folder}/links-{turn}")
         if components is None or found.head(1):
             links = links.unionByName(found)
             components = connected_components(links)
@@ -214,9 +231,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         met = pivots.select("shingle", F.col("pivot.node").alias("node"))
         rest = _with_component(gathered.join(met, ["shingle", "node"], "left_anti"), components)
         rest = stored(rest, f"{folder}/rest-{turn}")
-        open_ = rest.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
-        gathered = stored(rest.join(stored(open_, f"{folder}/open-{turn}"), "shingle").select("shingle", "node", "size", "place"), f"{folder}/gathered-{turn}")
-        n_pivots *= 8
+        open_ = (rest.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+                     .where("x != y").select("shingle", "n"))
+        gathered = stored(rest.drop("n").join(stored(open_, f"{folder}/open-{turn}"), "shingle").select("shingle", "node", "size", "place", "n"), f"{folder}/gathered-{turn}")
+        n_pivots *= MORE_PIVOTS
     if components is None:
         components = connected_components(links)
     return (sets.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
