@@ -153,6 +153,17 @@ def test_quality_rules_count_as_stated(spark, docs, texts, no_docs):
     assert quality_rules.apply_quality_rules(docs, trusted.where("false")).count() == len(texts)
 
 
+def test_every_trusted_document_is_counted(docs):
+    assert {r.score for r in quality_rules.apply_quality_rules(docs, docs).collect()} == {0.0}
+
+
+def test_trusted_documents_are_judged_by_the_counts_of_the_others():
+    buckets, others, corpus = np.array([1, 3, 3, 0]), np.array([5, 0, 2, 1]), np.array([9, 3, 4, 8])
+    trusted = others + np.bincount(buckets, minlength=4)
+    alone = quality_rules.without_own_counts(quality_rules.log_ratios(trusted, corpus), buckets, trusted)
+    assert np.allclose(alone, quality_rules.log_ratios(others, corpus)[buckets])
+
+
 def test_pair_term_of_the_model_equals_the_sum_over_pairs():
     rng = np.random.default_rng(3)
     model = quality_model.FactorisationMachine(0.5, rng.normal(size=9), rng.normal(size=(9, quality_model.RANK)))
