@@ -79,6 +79,19 @@ def test_repeated_passages_match_counting_every_string(docs, texts, no_docs, mon
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_little_is_sent_about_long_repeated_passages(docs, monkeypatch):
+    sent, beside = [], repeated_passages._beside
+
+    def recorded(docs, rows, *how):
+        sent.append(rows)
+        return beside(docs, rows, *how)
+
+    monkeypatch.setattr(repeated_passages, "_beside", recorded)
+    monkeypatch.setattr(repeated_passages, "MAX_SENT_BYTES", 0)  # texts are shuffled instead
+    removed = [r.n_spans for r in repeated_passages.remove_repeats(docs).collect() if r.n_spans]
+    assert sum(len(r.spans) for r in sent[1].collect()) == sum(removed) > 0
+
+
 def test_near_duplicates_match_comparing_all_pairs(docs, texts, no_docs):
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
             for i, t in texts.items() for w in [words_of(lower(t))]}
