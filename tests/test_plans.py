@@ -90,3 +90,15 @@ def test_ratings_are_reduced_to_pairs_before_the_join_by_user(spark, job):
     log = plan.index("split(value")
     by_pair = [m.start() for m in re.finditer(r"Aggregate \[user_id#\d+, movie_id#\d+\]", plan) if m.start() < log]
     assert by_pair and plan.rindex("Join LeftSemi", 0, log) < by_pair[-1]
+
+
+@pytest.mark.parametrize("job", [ranking.unrated_candidates, ranking.score_candidates])
+def test_candidate_pairs_are_never_shuffled(spark, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The plan lists parents first, so what comes before the product works on its pairs.
+    pairs = plan[:plan.index("Generate explode(array_except")]
+    assert "Sort" not in pairs and "Exchange" not in pairs
