@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from reelrank.operators import audience, overlap
+from reelrank.operators import audience, overlap, reports
 from reelrank.operators import ratings as R
 from reelrank.plans import activity
+from reelrank.plans.reports import report_responses
 from reelrank.sources import tables
 from reelrank.sources.text_files import read_landed_uploads
 from reelrank.streaming import live_reports, movie_charts
 from reelrank.streaming.batches import run_until_done
 from tests.conftest import data_dir
 from tests.rows import assert_same_rows, spark_rows
+from tests.tables import at, log_rows, write_tables
 
 
 def test_audience_estimates_are_near_the_exact_counts(spark):
@@ -97,3 +99,18 @@ def test_users_with_many_likes_are_counted_in_parts(spark):
     rows = overlap.shared_users(spark.createDataFrame(sorted(likes), "user_id int, movie_id int"), part_size=7).collect()
     fans = {m: {u for u, own in likes if own == m} for _, m in likes}
     assert {(r.a, r.b): r.n_both for r in rows} == {(a, b): len(fans[a] & fans[b]) for a in fans for b in fans if a < b and fans[a] & fans[b]}
+
+
+def test_uploads_that_repeat_a_title_add_no_version(spark):
+    titles = ["A", "A", "B", None, None, "B", "B"]
+    rows = [(7, title, (1, at(i), i, 0)) for i, title in enumerate(titles)]
+    (row,) = reports.title_versions(spark.createDataFrame(rows, live_reports.TITLE_SCHEMA)).collect()
+    assert [v.title for v in row.versions] == ["A", "B", None, "B"]
+
+
+def test_responses_are_stored_compressed(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "tables"), rating_log=log_rows([f"1::{m}::4" for m in range(50)]),
+                          recommendation_store=[(1, 60, 4, 4.0, 1)], report_requests=[(i, at(i), 1) for i in range(200)])
+    bodies = report_responses(spark, folder, str(tmp_path / "out")).collect()
+    stored = sum(f.stat().st_size for f in (tmp_path / "out" / "responses").glob("part-*"))
+    assert len(bodies) == 200 and stored < sum(len(r.body) for r in bodies) / 5
