@@ -101,6 +101,17 @@ def test_users_with_many_likes_are_counted_in_parts(spark):
     assert {(r.a, r.b): r.n_both for r in rows} == {(a, b): len(fans[a] & fans[b]) for a in fans for b in fans if a < b and fans[a] & fans[b]}
 
 
+def test_also_liked_movies_are_ranked_across_blocks(spark):
+    likes = {(u, m) for u in range(1, 9) for m in range(-20, 60, u)}
+    fans = {m: {u for u, own in likes if own == m} for _, m in likes}
+    rows = overlap.also_liked(spark.createDataFrame(sorted(likes), "user_id int, movie_id int"), k=3, part_size=9).collect()
+    expected = set()
+    for a in fans:
+        others = sorted((-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), b) for b in fans if a != b and fans[a] & fans[b])
+        expected |= {(a, b, len(fans[a] & fans[b]), -share, rank) for rank, (share, b) in enumerate(others[:3], 1)}
+    assert {tuple(r) for r in rows} == expected and len(rows) == len(expected)
+
+
 def test_uploads_that_repeat_a_title_add_no_version(spark):
     titles = ["A", "A", "B", None, None, "B", "B"]
     rows = [(7, title, (1, at(i), i, 0)) for i, title in enumerate(titles)]
