@@ -68,9 +68,10 @@ def rating_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     starts = begins(F.lag("at").over(in_day), F.col("at"))
     parts = dated.withColumn("begins", starts).withColumn("part", F.max("begins").over(in_day))
     # One row for each movie of each part, so that movies can be counted once per session.
-    movies = parts.groupBy("user_id", "part", "movie_id").agg(
+    # A part lies within its day; with the day as a key, rows stay where the window above has them.
+    movies = parts.groupBy("user_id", "day", "part", "movie_id").agg(
         F.max("at").alias("last"), F.count("*").alias("n"), F.sum("rating").alias("total"))
-    spans = movies.groupBy("user_id", "part").agg(F.max("last").alias("last"))
+    spans = movies.groupBy("user_id", "day", "part").agg(F.max("last").alias("last"))
     by_part = Window.partitionBy("user_id").orderBy("part")
     sessions = (spans.withColumn("begins", begins(F.lag("last").over(by_part), F.col("part")))
                      .select("user_id", "part", F.max("begins").over(by_part).alias("session_start")))

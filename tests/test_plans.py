@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from reelrank.operators import activity
 from reelrank.operators import ratings as R
 from reelrank.operators import topk as T
 from reelrank.plans import catalog, ranking, ratings, reports
@@ -102,3 +103,10 @@ def test_candidate_pairs_are_never_shuffled(spark, job):
     # The plan lists parents first, so what comes before the product works on its pairs.
     pairs = plan[:plan.index("Generate explode(array_except")]
     assert "Sort" not in pairs and "Exchange" not in pairs
+
+
+def test_sessions_shuffle_events_once_by_day(spark):
+    events = spark.createDataFrame([(1, 2, 3, "2025-01-01")], "user_id int, movie_id int, rating int, at string").selectExpr(
+        "user_id", "movie_id", "rating", "CAST(at AS TIMESTAMP) AS ingest_time")
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_text(activity.rating_sessions(events)))
+    assert not any("part" in key and "movie_id" in key for key in keys)
