@@ -9,6 +9,7 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -83,3 +84,15 @@ def test_alignment_of_repeated_rows_and_no_rows(spark):
     rows = T.align_tokenizers(docs, BYTE_LEVEL, PIECES).collect()
     assert {(row.n_links, row.n_best, row.count_sum) for row in rows} == {(2, 2, 6)} and len(rows) == 3
     assert T.align_tokenizers(docs.where("false"), BYTE_LEVEL, PIECES).count() == 0
+
+
+def test_repeated_words_take_little_memory():
+    with open(BYTE_LEVEL, encoding="utf-8") as byte_level, open(PIECES, "rb") as pieces:
+        aligner = T.TokenAligner(byte_level.read(), pieces.read())
+    texts = ["some words that come again " * 400] * 600
+    tracemalloc.start()
+    found = T.align_block(texts, aligner)
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["n_pairs"].tolist() == [found["n_pairs"][0]] * len(texts)
+    assert used < 20 * len(texts) * len(texts[0])
