@@ -53,6 +53,15 @@ def test_rating_lines(spark):
     assert events == {i for i, (_, e) in enumerate(RATING_CASES) if e is not None}
 
 
+def test_latest_ratings_of_a_long_log_are_found_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "EVENTS_PER_TASK", 10)
+    events = spark.createDataFrame([(seq, seq % 7, seq % 11, seq % 5) for seq in range(300)],
+                                   "seq long, user_id int, movie_id int, rating int")
+    dealt = R.latest_ratings(events, n_rows=300)
+    assert dealt.rdd.getNumPartitions() == 30
+    assert sorted(dealt.collect()) == sorted(R.latest_ratings(events).collect())
+
+
 def test_repeated_seq_counts_once(spark):
     rows = log_rows(["1::2::5", "1::3::4"]) * 3 + [(9, "bad", at(9), "test")] * 2
     log = spark.createDataFrame(rows, "seq bigint, value string, ingest_time timestamp, producer string")
